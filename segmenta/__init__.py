@@ -9,3 +9,20 @@ driver.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Grouped NumPy steps (block pairs, Ward's last task, affinity blocks)
+    run in executor Python processes; pickling the package by value means
+    executors need not have it installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

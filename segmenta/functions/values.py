@@ -74,16 +74,25 @@ def parse_timestamp(c, strict: bool = True) -> Column:
     )
     if not strict:
         return parsed
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unparseable date text: "), c)),
-    ).otherwise(parsed)
+    failure = F.when(c.isNotNull(), F.raise_error(F.concat(F.lit("unparseable date text: "), c)))
+    return F.coalesce(parsed, failure.cast("timestamp_ntz"))
+
+
+def _time_of_day(ts: Column) -> Column:
+    """Seconds since midnight (with microseconds), read from the wall clock."""
+    return (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("decimal(12,6)") + \
+        F.date_part(F.lit("SECOND"), ts).cast("decimal(12,6)")
 
 
 def days_between(start, end) -> Column:
-    """Whole days from ``start`` to ``end``, rounded down (floor of 24 h units)."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
+    """Whole days from ``start`` to ``end``, rounded down (floor of 24 h units).
+
+    Computed from calendar days and the time of day, so no session time
+    zone (and no daylight-saving shift) enters zone-free timestamps.
+    """
+    start, end = _col(start), _col(end)
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint")
+    return days - F.when(_time_of_day(end) < _time_of_day(start), 1).otherwise(0)
 
 
 def timestamp_literal(value: dt.datetime) -> Column:
