@@ -14,7 +14,6 @@ OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
@@ -22,6 +21,9 @@ OPTIONS = {
 }
 
 
+NULL_MARKER = "\u0000null\u0000"
+
+
 def csv_export(df: DataFrame, path: str) -> str:
     """Write ``df`` as a headered CSV folder at ``path``, replacing it whole."""
     df.write.mode("overwrite").options(**OPTIONS).csv(path)
@@ -31,5 +33,9 @@ def csv_export(df: DataFrame, path: str) -> str:
 def csv_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back with its schema (text stays text, leading zeros kept)."""
     read_options = dict(OPTIONS)
+    # The parser turns an unquoted empty field into ``nullValue`` and a quoted
+    # one into ``emptyValue``; a marker that never occurs in data keeps the
+    # two apart (the marker is then read as null).
+    read_options["nullValue"] = NULL_MARKER
     read_options["emptyValue"] = ""
     return spark.read.options(**read_options).schema(schema).csv(path)
