@@ -1,7 +1,8 @@
 """Headered CSV exports that read back unchanged.
 
 Null is written as an empty field and empty text as a quoted empty field,
-quotes inside text are doubled, and timestamps keep microseconds.  The
+quotes inside text are doubled, blanks around text are kept, and
+timestamps keep microseconds.  The
 export is a folder of part files written by the executors.
 """
 from __future__ import annotations
@@ -18,6 +19,9 @@ OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
     "multiLine": "true",
+    # The CSV writer trims blanks around values unless told not to.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -100,7 +100,8 @@ def test_header_names(spark):
 
 def test_csv_export_round_trip(spark, scratch):
     rows = [(1, "a,b", 'say "hi"', "", "00012", dt.datetime(2024, 1, 2, 3, 4, 5, 123456), 1.25, None),
-            (2, None, "Zoë", None, "00000", dt.datetime(2024, 1, 2), -0.1, 3)]
+            (2, None, "Zoë", None, "00000", dt.datetime(2024, 1, 2), -0.1, 3),
+            (3, "Corporate ", "  padded", " ", "0", dt.datetime(2024, 1, 2), 0.0, 0)]
     df = spark.createDataFrame(rows, "id bigint, t string, u string, e string, z string, "
                                      "ts timestamp_ntz, d double, c int")
     back = csv_read(spark, csv_export(df, f"{scratch}/out"), df.schema)
