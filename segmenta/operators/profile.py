@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from segmenta.functions.values import sales_amount
+from segmenta.operators.ranking import group_medians
 
 
 def label_codes(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -216,3 +217,31 @@ def box_stats(values: DataFrame, group_cols: list[str], value_col: str = "value"
                     F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("_n"))
                           .otherwise(0)).cast("bigint").alias("outliers")))
     return figures
+
+
+def segment_profile(rows: DataFrame, segment: str = "cluster", customer: str = "customer_id",
+                    metrics: tuple[str, ...] = ("recency", "frequency", "monetary")) -> DataFrame:
+    """Describe each segment of a labelled export (one row per sales row).
+
+    Per segment: ``customers`` (distinct non-null customers), ``rows`` (all
+    sales rows, those without a customer included) and the mean and exact
+    median of each per-customer metric over the segment's customers.  Rows
+    without a segment form the null segment.
+    """
+    per_row = rows.groupBy(segment).agg(F.count(F.lit(1)).alias("rows"))
+    customers = (rows.where(F.col(customer).isNotNull())
+                 .groupBy(customer, segment)
+                 .agg(*[F.max(m).alias(m) for m in metrics]))
+    means = customers.groupBy(segment).agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[F.avg(m).alias(f"{m}_mean") for m in metrics])
+    parts = [means, *[group_medians(customers, m, [segment], f"{m}_median") for m in metrics]]
+    out = per_row
+    for part in parts:
+        p = part.withColumnRenamed(segment, "_seg")
+        out = out.join(p, out[segment].eqNullSafe(p["_seg"]), "left").drop("_seg")
+    ordered = [segment, "customers", "rows"]
+    for m in metrics:
+        ordered += [f"{m}_mean", f"{m}_median"]
+    return out.select(segment, F.coalesce(F.col("customers"), F.lit(0)).cast("bigint")
+                      .alias("customers"), "rows", *ordered[3:])

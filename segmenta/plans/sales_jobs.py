@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from segmenta.functions.values import parse_timestamp, sales_amount
 from segmenta.operators import profile, reports
 from segmenta.operators import rfm as rfm_ops
+from segmenta.operators.ranking import quantile_score
 from segmenta.plans.sql_text import (AS_OF, DATA_RFM_CTE, RFM_CTE, TYPED_ROWS, amount,
                                      days, money_sum, timestamp)
 from segmenta.sources.tables import read_table
@@ -32,6 +33,41 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
 RFM_SQL = f"WITH typed AS ({TYPED_ROWS}), {RFM_CTE} SELECT * FROM rfm"
 
 
+def rfm_scores(rfm: DataFrame, buckets: int = 5) -> DataFrame:
+    """Quintile R, F and M scores (1..buckets) per customer, plus the RFM cell.
+
+    Scores come from exact ranks over all customers: the most recent, most
+    frequent and highest-spending customers score highest, and equal values
+    share a score.
+    """
+    scored = quantile_score(rfm, "recency", "r_score", buckets, descending=True)
+    scored = quantile_score(scored, "frequency", "f_score", buckets)
+    scored = quantile_score(scored, "monetary", "m_score", buckets)
+    cell = F.concat(*[F.col(c).cast("string") for c in ("r_score", "f_score", "m_score")])
+    return scored.select("customer_id", "recency", "frequency", "monetary",
+                         "r_score", "f_score", "m_score", cell.alias("rfm_cell"))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm_scores(customer_rfm(spark, folder))
+
+
+def _score_sql(col: str, descending: bool = False) -> str:
+    score = f"(1 + (5 * (rank() OVER (ORDER BY {col}) - 1)) // count({col}) OVER ())"
+    if descending:
+        score = f"(6 - {score})"
+    return f"CASE WHEN {col} IS NULL THEN NULL ELSE CAST({score} AS INTEGER) END"
+
+
+RFM_SCORES_SQL = (
+    f"WITH typed AS ({TYPED_ROWS}), {RFM_CTE}, s AS (SELECT *, "
+    f"{_score_sql('recency', True)} AS r_score, {_score_sql('frequency')} AS f_score, "
+    f"{_score_sql('monetary')} AS m_score FROM rfm) "
+    "SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score, "
+    "CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) "
+    "AS rfm_cell FROM s")
+
+
 def customer_recency_vs_latest(spark: SparkSession, folder: str) -> DataFrame:
     return rfm_ops.recency_vs_latest(sales_rows(spark, folder))
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
 
 from segmenta.operators import affinity, kmeans, silhouette, ward
 from segmenta.operators.features import FEATURES, RFM, row_weighted_features, scale_rfm
-from segmenta.operators.profile import zscore_sample
+from segmenta.operators.profile import segment_profile, zscore_sample
 from segmenta.operators.rfm import attach_by_customer, rfm, rfm_assemble
 from segmenta.plans.ingest_jobs import silver_rfm
 from segmenta.session import cut_lineage, work_path
@@ -219,6 +219,11 @@ def gold_ward(spark: SparkSession, folder: str) -> DataFrame:
     return _ward_export(spark, folder, None, True, "gold_ward")
 
 
+def segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, rows, mean and median unscaled RFM per segment of the Ward export."""
+    return segment_profile(gold_ward(spark, folder))
+
+
 def gold_ward_notebook(spark: SparkSession, folder: str) -> DataFrame:
     """Ward cut into three segments, narrow export."""
     return _ward_export(spark, folder, 3, False, "gold_ward_three")

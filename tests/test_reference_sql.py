@@ -24,7 +24,9 @@ PAIRS = [
     (J.extended_rfm_correlations, J.CORR_MATRIX_RFM_SQL),
     (J.scaled_rfm, J.ZSCORE_POPULATION_SQL), (J.scaled_numeric_rows, J.ZSCORE_SAMPLE_SQL),
     (J.scaled_rfm_row_weighted, J.ZSCORE_ROW_WEIGHTED_SQL),
+    (J.customer_rfm_scores, J.RFM_SCORES_SQL),
 ]
+ODD_PAIRS = PAIRS[:8] + [PAIRS[-1]]
 
 
 def _norm(v):
@@ -46,7 +48,7 @@ def test_job_matches_sql(spark, data_dir, job, sql):
     compare(spark, f"{data_dir}/sf0.001", job, sql)
 
 
-@pytest.mark.parametrize("job,sql", PAIRS[:8], ids=[p[0].__name__ for p in PAIRS[:8]])
+@pytest.mark.parametrize("job,sql", ODD_PAIRS, ids=[p[0].__name__ for p in ODD_PAIRS])
 def test_job_matches_sql_on_odd_rows(spark, data_dir, job, sql):
     import os
     odd = os.path.join(data_dir, "odd")
