@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from segmenta.functions.values import sales_amount
-from segmenta.operators.ranking import group_medians
+from segmenta.operators.ranking import group_medians, group_quantiles
 
 
 def label_codes(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -195,17 +195,15 @@ def box_stats(values: DataFrame, group_cols: list[str], value_col: str = "value"
     """Box-plot figures per group: quartiles, whiskers and outlier count.
 
     Rows are first reduced to (group, value, count), so repeated values cost
-    one entry each; the exact interpolated quartiles then come from
-    ``percentile`` with a frequency argument.
+    one entry each; the exact interpolated quartiles come from range-
+    partitioned ranks, so no group's values are held by one task.
     """
     w = F.col(weight_col) if weight_col else F.lit(1)
     counted = (values.where(F.col(value_col).isNotNull())
                .groupBy(*group_cols, value_col).agg(F.sum(w).cast("bigint").alias("_n")))
-    q = (counted.groupBy(*group_cols)
-         .agg(F.percentile(F.col(value_col).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
-                           F.col("_n")).alias("_q"))
-         .select(*group_cols, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    as_double = counted.select(*group_cols, F.col(value_col).cast("double").alias(value_col), "_n")
+    q = (group_quantiles(as_double, value_col, group_cols,
+                         {"q1": 0.25, "median": 0.5, "q3": 0.75}, weight="_n")
          .withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("_lo", F.col("q1") - 1.5 * F.col("iqr"))
          .withColumn("_hi", F.col("q3") + 1.5 * F.col("iqr")))

@@ -33,19 +33,21 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
 
 
 def value_ranks(df: DataFrame, value: str, groups: list[str] | None = None,
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """Distinct ``(groups..., value)`` with their row ``count``, ``below`` and ``n``.
 
     ``below`` is the number of rows of the same group with a smaller value
     (so ``below + 1`` is the SQL ``rank()``); ``n`` is the group's number of
-    rows with a value.  Rows whose value is null are left out.
+    rows with a value.  Rows whose value is null are left out.  With
+    ``weight``, each row counts as that many rows.
     """
     groups = list(groups or [])
     keys = [*groups, value]
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys).agg(F.count(F.lit(1)).alias("count")))
+              .groupBy(*keys)
+              .agg((F.sum(weight) if weight else F.count(F.lit(1))).cast("bigint").alias("count")))
     ranged = cut_lineage(counts.repartitionByRange(max(1, n_parts), *keys)
                          .withColumn("_slice", F.spark_partition_id()))
 
@@ -98,3 +100,35 @@ def group_medians(df: DataFrame, value: str, groups: list[str], name: str) -> Da
             .groupBy(*groups)
             .agg(((F.max(F.when(holds(lo), F.col(value))) +
                    F.max(F.when(holds(hi), F.col(value)))) / 2).alias(name)))
+
+
+def group_quantiles(df: DataFrame, value: str, groups: list[str], probs: dict[str, float],
+                    weight: str | None = None) -> DataFrame:
+    """Exact quantiles of ``value`` per group, one column per entry of ``probs``.
+
+    Interpolates linearly between the values at 0-based positions
+    floor(p * (n - 1)) and ceil(p * (n - 1)), as Spark's ``percentile`` does,
+    but without holding a group's values in one task.
+    """
+    ranks = value_ranks(df, value, groups, weight=weight)
+
+    def holds(position):
+        return (F.col("below") <= position) & (position < F.col("below") + F.col("count"))
+
+    wanted, parts = None, []
+    for name, p in probs.items():
+        pos = F.lit(p) * (F.col("n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        near = holds(lo) | holds(hi)
+        wanted = near if wanted is None else wanted | near
+        parts += [F.max(F.when(holds(lo), F.col(value))).alias(f"_{name}_lo"),
+                  F.max(F.when(holds(hi), F.col(value))).alias(f"_{name}_hi"),
+                  F.max(pos).alias(f"_{name}_pos")]
+    found = ranks.where(wanted).groupBy(*groups).agg(*parts)
+    out = []
+    for name in probs:
+        v_lo, v_hi, pos = (F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_pos"))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        blended = (hi - pos) * v_lo + (pos - lo) * v_hi
+        out.append(F.when((lo == hi) | (v_lo == v_hi), v_lo).otherwise(blended).alias(name))
+    return found.select(*groups, *out)

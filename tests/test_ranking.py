@@ -86,3 +86,20 @@ def test_segment_profile_matches_brute_force(spark):
             xs = [c[i] for c in custs.values()]
             assert got[seg][f"{m}_mean"] == pytest.approx(statistics.mean(xs))
             assert got[seg][f"{m}_median"] == pytest.approx(statistics.median(xs))
+
+
+def test_group_quantiles_match_spark_percentile(spark, values):
+    from pyspark.sql import functions as F
+
+    from segmenta.operators.ranking import group_quantiles
+
+    weighted = values.withColumn("w", (F.abs(F.hash("v")) % 3 + 1).cast("bigint"))
+    probs = {"q1": 0.25, "q2": 0.5, "q3": 0.75, "p9": 0.9}
+    got = {r["g"]: [r[k] for k in probs] for r in
+           group_quantiles(weighted, "v", ["g"], probs, weight="w").collect()}
+    want = {r["g"]: list(r["q"]) for r in weighted.where(F.col("v").isNotNull()).groupBy("g").agg(
+        F.percentile("v", F.array(*[F.lit(p) for p in probs.values()]), F.col("w")).alias("q"))
+        .collect()}
+    assert got.keys() == want.keys()
+    for g in want:
+        assert got[g] == pytest.approx(want[g])
