@@ -72,19 +72,44 @@ def value_ranks(df: DataFrame, value: str, groups: list[str] | None = None,
                          o["n"].cast("bigint"))
 
 
+def quantile_scores(df: DataFrame, columns: dict[str, tuple[str, bool]],
+                    buckets: int = 5) -> DataFrame:
+    """Add a rank-based bucket score for each column: 1 + (buckets * below) div n.
+
+    ``columns`` maps a value column to ``(score name, descending)``.  Equal
+    values always share a score; with ``descending`` the smallest values
+    score ``buckets``; null values score null.  All columns are ranked in one
+    pass.  Because a score only grows with the value, it is fixed by at most
+    ``buckets - 1`` cut values per column: those (a few numbers) are
+    collected and applied as literals, so no row is joined or shuffled again
+    and a value shared by a large share of the rows causes no skew.
+    """
+    names = list(columns)
+    stacked = (df.select(*[F.col(c).cast("double").alias(c) for c in names])
+               .unpivot([], names, "_metric", "_value"))
+    ranks = value_ranks(stacked, "_value", ["_metric"])
+    cuts = ranks.groupBy("_metric").agg(*[
+        F.min(F.when(F.lit(buckets) * F.col("below") >= F.lit(j) * F.col("n"),
+                     F.col("_value"))).alias(f"_cut{j}")
+        for j in range(1, buckets)])
+    found = {r["_metric"]: [r[f"_cut{j}"] for j in range(1, buckets)] for r in cuts.collect()}
+    out = []
+    for c, (name, descending) in columns.items():
+        v = F.col(c).cast("double")
+        score = F.lit(1)
+        for cut in found.get(c, []):
+            if cut is not None:
+                score = score + F.when(v >= F.lit(cut), 1).otherwise(0)
+        if descending:
+            score = F.lit(buckets + 1) - score
+        out.append(F.when(v.isNotNull(), score).cast("int").alias(name))
+    return df.select("*", *out)
+
+
 def quantile_score(df: DataFrame, value: str, name: str, buckets: int = 5,
                    descending: bool = False) -> DataFrame:
-    """Add ``name`` = 1 + (buckets * below) div n, the rank-based bucket of ``value``.
-
-    Equal values always share a score.  With ``descending`` the smallest
-    values score ``buckets``.  Rows whose value is null score null.
-    """
-    ranks = value_ranks(df, value)
-    bucket = F.lit(1) + F.floor(F.lit(buckets) * F.col("below") / F.col("n")).cast("int")
-    if descending:
-        bucket = F.lit(buckets + 1) - bucket
-    scores = ranks.select(F.col(value).alias("_v"), bucket.cast("int").alias(name))
-    return df.join(scores, df[value] == scores["_v"], "left").drop("_v")
+    """One-column form of :func:`quantile_scores`."""
+    return quantile_scores(df, {value: (name, descending)}, buckets)
 
 
 def group_medians(df: DataFrame, value: str, groups: list[str], name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from segmenta.functions.values import parse_timestamp, sales_amount
 from segmenta.operators import profile, reports
 from segmenta.operators import rfm as rfm_ops
-from segmenta.operators.ranking import quantile_score
+from segmenta.operators.ranking import quantile_scores
 from segmenta.plans.sql_text import (AS_OF, DATA_RFM_CTE, RFM_CTE, TYPED_ROWS, amount,
                                      days, money_sum, timestamp)
 from segmenta.sources.tables import read_table
@@ -40,9 +40,8 @@ def rfm_scores(rfm: DataFrame, buckets: int = 5) -> DataFrame:
     frequent and highest-spending customers score highest, and equal values
     share a score.
     """
-    scored = quantile_score(rfm, "recency", "r_score", buckets, descending=True)
-    scored = quantile_score(scored, "frequency", "f_score", buckets)
-    scored = quantile_score(scored, "monetary", "m_score", buckets)
+    scored = quantile_scores(rfm, {"recency": ("r_score", True), "frequency": ("f_score", False),
+                                   "monetary": ("m_score", False)}, buckets)
     cell = F.concat(*[F.col(c).cast("string") for c in ("r_score", "f_score", "m_score")])
     return scored.select("customer_id", "recency", "frequency", "monetary",
                          "r_score", "f_score", "m_score", cell.alias("rfm_cell"))
