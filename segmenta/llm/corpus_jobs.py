@@ -1,15 +1,27 @@
 """Corpus jobs over a folder of tables: each takes (spark, folder) and returns its whole result."""
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from segmenta.llm import decontaminate, exact_dedup, language_id, near_dedup, packing, sentence_spans, token_counts, url_filter, warc
+from segmenta.session import work_path
 
-from segmenta.llm import decontaminate, exact_dedup, language_id, near_dedup, packing
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
+CONTEXT_TOKENS = 4096
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with sentences that an earlier document already holds, and what is left of them."""
+    return sentence_spans.without_repeated_spans(_table(spark, folder, "documents"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for each distinct text, and how many rows share that text."""
     return exact_dedup.deduplicated_table(_table(spark, folder, "documents"))
@@ -35,3 +47,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Every document dealt into padded batches of sequences of similar length."""
     return packing.packed(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to a WARC archive and read back; equal payloads are stored once."""
+    return warc.archived_pages(_table(spark, folder, "pages"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by its characters."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed the context of the model to be trained."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), model, work_path(spark, "token-cache"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
