@@ -8,7 +8,9 @@ everything reachable over links.
    aggregation and never meet in a join.
 2. Each class gets 240 MinHash samples.  Their values, cut into bands, name the
    buckets in which similar classes meet; folded into a parity bitmap (an odd
-   sketch) they estimate a pair's similarity from one XOR and a bit count.
+   sketch) they estimate a pair's similarity from one XOR and a bit count.  A
+   second bitmap holds the parity of the full set: its XOR count never exceeds
+   the true difference, so a pair that it rules out is no link for certain.
 3. In every bucket each member is compared with one random member, so work
    stays linear in the bucket.  Links found this way already join most groups.
 4. Only buckets that still hold members of several groups are searched pair by
@@ -35,13 +37,14 @@ from segmenta.llm.staging import staged
 BANDS, ROWS = 48, 5
 SAMPLES = BANDS * ROWS
 SKETCH_LONGS = 16
+PARITY_LONGS = 32
 _random = np.random.default_rng(5)
 _FACTORS = (_random.integers(1, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 _SHIFTS = _random.integers(1, 1 << 32, SAMPLES, dtype=np.uint32)[:, None]
 _SLOT_SALTS = _random.integers(1, 1 << 63, SAMPLES, dtype=np.uint64)
 
 _SIGNATURE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()),
-                        ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
+                        ("bands", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())), ("parity", pa.list_(pa.int64()))])
 
 
 def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -60,16 +63,17 @@ def _minhash(members: np.ndarray) -> np.ndarray:
     return low
 
 
-def _odd_sketch(samples: np.ndarray) -> np.ndarray:
-    slots = textops.mix(samples.astype(np.uint64) ^ _SLOT_SALTS) >> np.uint64(54)
-    odd = np.bincount(slots.astype(np.int64), minlength=64 * SKETCH_LONGS).astype(np.uint8) & 1
+def _parity(hashes: np.ndarray, longs: int) -> np.ndarray:
+    """One bit per slot: whether an odd number of hashes falls there."""
+    slots = (hashes >> np.uint64(32)) * np.uint64(64 * longs) >> np.uint64(32)
+    odd = np.bincount(slots.astype(np.int64), minlength=64 * longs).astype(np.uint8) & 1
     return np.packbits(odd).view(np.int64)
 
 
 def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, bands, sketches = [], [], [], []
+            sizes, keys, bands, sketches, parities = [], [], [], [], []
             for members in _sets(batch.column("text"), width):
                 sizes.append(len(members))
                 keys.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest() if len(members) else None)
@@ -79,7 +83,8 @@ def _signatures(width: int):
                 for j in range(ROWS):
                     key = textops.mix(key * np.uint64(0x100000001B3) + parts[:, j])
                 bands.append(key.view(np.int64))
-                sketches.append(_odd_sketch(samples))
+                sketches.append(_parity(textops.mix(samples.astype(np.uint64) ^ _SLOT_SALTS), SKETCH_LONGS))
+                parities.append(_parity(members, PARITY_LONGS))
 
             def lists(rows: list[np.ndarray], each: int) -> pa.Array:
                 flat = np.concatenate(rows) if rows else np.zeros(0, np.int64)
@@ -87,7 +92,7 @@ def _signatures(width: int):
 
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 lists(bands, BANDS), lists(sketches, SKETCH_LONGS)], schema=_SIGNATURE)
+                 lists(bands, BANDS), lists(sketches, SKETCH_LONGS), lists(parities, PARITY_LONGS)], schema=_SIGNATURE)
     return run
 
 
@@ -112,22 +117,23 @@ def _confirmed(percent: int):
     return run
 
 
-def _sketches_agree(left: str, right: str, percent: int) -> Column:
-    """True unless the sketches put a pair six standard deviations below the threshold."""
+def _may_link(left: str, right: str, percent: int) -> Column:
+    """False if the full sets' parities rule a pair out, or its sketches put it six standard deviations below the threshold."""
     wanted = percent / 100
     floor = wanted - 6 * (wanted * (1 - wanted) / SAMPLES) ** 0.5
     bits = 64 * SKETCH_LONGS
     most = bits / 2 * (1 - (1 - 2 / bits) ** (2 * SAMPLES * (1 - floor)))
     collisions = 12  # spread of the sketch itself: samples that fall on one bit cancel out
-    apart = sum((F.bit_count(F.col(f"{left}.s{i}").bitwiseXOR(F.col(f"{right}.s{i}"))) for i in range(SKETCH_LONGS)),
-                F.lit(0))
-    return apart <= F.lit(int(most) + collisions)
+    apart = lambda kind, longs: sum((F.bit_count(F.col(f"{left}.{kind}{i}").bitwiseXOR(F.col(f"{right}.{kind}{i}"))) for i in range(longs)), F.lit(0))
+    both, differ = F.col(f"{left}.n") + F.col(f"{right}.n"), apart("f", PARITY_LONGS)
+    return (apart("s", SKETCH_LONGS) <= F.lit(int(most) + collisions)) & (100 * (both - differ) >= percent * (both + differ))
 
 
 def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of doc_ids whose full sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = staged(docs.join(needed, "doc_id", "left_semi").select("doc_id", "text")
+    # Texts are dealt by doc_id at every size: a broadcast of the needed ids would grow with the corpus.
+    sets = staged(docs.join(needed.hint("merge"), "doc_id", "left_semi").select("doc_id", "text")
                   .mapInArrow(_set_bytes(width), "doc_id bigint, members binary").dropDuplicates(["doc_id"]), "near-sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("members").alias("left_members")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("members").alias("right_members")), "b"))
@@ -146,11 +152,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     docs = docs.select("doc_id", "text")
     signed = staged(docs.mapInArrow(
-        _signatures(width), "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, sketch array<bigint>"),
+        _signatures(width), "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, sketch array<bigint>, parity array<bigint>"),
         "near-signatures")
     named = signed.where("set_key is not null and doc_id is not null")
     classes = staged(named.groupBy("set_key").agg(F.min("doc_id").alias("rep")), "near-classes")
-    sketch = F.struct(*[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_LONGS)])
+    sketch = F.struct(F.col("n_shingles").alias("n"), *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_LONGS)],
+                      *[F.col("parity")[i].alias(f"f{i}") for i in range(PARITY_LONGS)])
     reps = staged(named.join(classes.select(F.col("rep").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi")
                   .dropDuplicates(["doc_id", "set_key"])
                   .select(F.col("doc_id").alias("rep"), "bands", sketch.alias("sketch")), "near-reps")
@@ -165,7 +172,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     right = reps.select(F.col("rep").alias("b"), F.col("sketch").alias("y"))
     first = staged(met.where("rep <> hub")
                    .select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b")).distinct()
-                   .join(left, "a").join(right, "b").where(_sketches_agree("x", "y", percent)).select("a", "b"),
+                   .join(left, "a").join(right, "b").where(_may_link("x", "y", percent)).select("a", "b"),
                    "near-pairs")
     links = _links(first, docs, width, percent)
     groups = smallest_reachable(links)
@@ -179,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     one = open_members.select("bucket", F.col("rep").alias("a"), F.col("component").alias("ca"), F.col("sketch").alias("x"))
     two = open_members.select("bucket", F.col("rep").alias("b"), F.col("component").alias("cb"), F.col("sketch").alias("y"))
     second = staged(one.join(two, (one.bucket == two.bucket) & (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb"))
-                             & _sketches_agree("x", "y", percent))
+                             & _may_link("x", "y", percent))
                     .select("a", "b").distinct().join(first, ["a", "b"], "left_anti"), "near-more-pairs")
     if not second.isEmpty():
         groups = smallest_reachable(links.unionByName(_links(second, docs, width, percent)))
