@@ -64,9 +64,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
                    .where("missing is null or not doc_id <=> first_id").select("digest", "doc_id").distinct(), "token-known")
     n_wanted, n_other = wanted.count(), other.count()
     if n_wanted:
-        # Pick the rows to encode by the shorter of two lists: those wanted, or all others.
+        # Pick the rows to encode by the shorter of two lists: those wanted, or all others.  Both grow
+        # with the corpus, so they are never broadcast; dealing the texts also spreads long ones.
         listed, how = (wanted.withColumnRenamed("first_id", "doc_id"), "left_semi") if n_wanted < n_other else (other, "left_anti")
-        chosen = texts.alias("t").join(listed.alias("l"), (F.col("t.digest") == F.col("l.digest")) & F.col("t.doc_id").eqNullSafe(F.col("l.doc_id")), how)
+        chosen = texts.alias("t").join(listed.hint("merge").alias("l"), (F.col("t.digest") == F.col("l.digest")) & F.col("t.doc_id").eqNullSafe(F.col("l.doc_id")), how)
         shared = spark.sparkContext.broadcast(model)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
