@@ -5,5 +5,5 @@ from segmenta.functions.values import (
     elapsed_days,
     parse_timestamp,
     sales_amount,
-    to_money,
+    money_total,
 )

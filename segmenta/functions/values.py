@@ -26,8 +26,11 @@ ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{
 
 MICROS_PER_DAY = 86_400_000_000
 
-# Money is summed as a decimal so totals do not depend on partitioning.
-MONEY_TYPE = "decimal(38,10)"
+# Money is summed as decimals so totals do not depend on partitioning: amounts
+# below the first limit keep 18 decimals, those below the second 7, which is all
+# that a double of that size has.  Beyond it amounts are summed as doubles.
+MONEY_LIMITS = (1e9, 1e26)
+MONEY_TYPES = ("decimal(27,18)", "decimal(33,7)")
 
 
 def _col(c) -> Column:
@@ -42,9 +45,15 @@ def sales_amount(c) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
-def to_money(c) -> Column:
-    """Double amount -> exact decimal for order-independent sums."""
-    return _col(c).try_cast(MONEY_TYPE)
+def money_total(c) -> Column:
+    """Aggregate: the sum of all non-null double amounts, 0 when there are none."""
+    c = _col(c)
+    size, (small, large) = F.abs(c), MONEY_LIMITS
+    parts = [F.sum(F.when(size < small, c).cast(MONEY_TYPES[0])),
+             F.sum(F.when((size >= small) & (size < large), c).cast(MONEY_TYPES[1])),
+             F.sum(F.when(size >= large, c))]
+    return sum((F.coalesce(p.cast("double"), F.lit(0.0)) for p in parts[1:]),
+               F.coalesce(parts[0].cast("double"), F.lit(0.0)))
 
 
 def _fields(c: Column, pattern: str, *groups: int) -> list[Column]:

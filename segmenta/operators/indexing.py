@@ -14,22 +14,19 @@ from segmenta.session import cut_lineage
 
 
 def with_dense_index(df: DataFrame, order_cols: list[str], name: str = "idx",
-                     partitions: int | None = None, materialise: bool = False) -> DataFrame:
+                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 0-based position of each row in ``order_cols`` order.
 
     ``order_cols`` should be unique; rows tied on them get distinct but
-    arbitrary positions.  Range bounds are sampled deterministically, so the
-    count pass and the numbering pass agree; ``materialise`` checkpoints the
-    ranged rows first when the input itself is not deterministic.
+    arbitrary positions.  Spark samples range bounds anew for every job, so the
+    ranged rows are checkpointed: counting and numbering see the same ranges.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(max(1, n_parts), *order_cols)
+    ranged = cut_lineage(df.repartitionByRange(max(1, n_parts), *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
-    if materialise:
-        ranged = cut_lineage(ranged)
     counts = {r["_pid"]: r["n"] for r in
               ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, total = [], 0

@@ -16,7 +16,7 @@ from segmenta.functions.values import (
     positive_part,
     sales_amount,
     timestamp_literal,
-    to_money,
+    money_total,
 )
 
 PLACE = ["row_id", "loaded_at"]
@@ -100,8 +100,7 @@ def sales_by_city(df: DataFrame) -> DataFrame:
     """Total sales per exact city text; null cities are left out."""
     return (df.where(F.col("city").isNotNull())
             .groupBy("city")
-            .agg(F.coalesce(F.sum(to_money(sales_amount("sales"))), F.lit(0))
-                 .cast("double").alias("sales")))
+            .agg(money_total(sales_amount("sales")).alias("sales")))
 
 
 def top_cities(df: DataFrame, n: int = 10) -> DataFrame:
@@ -122,8 +121,8 @@ def yearly_sales_profit(df: DataFrame) -> DataFrame:
     per_year = (df.select(year.alias("year"), sales_amount("sales").alias("_s"), "profit")
                 .where(F.col("year").isNotNull())
                 .groupBy("year")
-                .agg(F.coalesce(F.sum(to_money("_s")), F.lit(0)).cast("double").alias("sales"),
-                     F.coalesce(F.sum(to_money("profit")), F.lit(0)).cast("double").alias("profit")))
+                .agg(money_total("_s").alias("sales"),
+                     money_total("profit").alias("profit")))
     return per_year.select(F.col("year").cast("int").alias("year"), "sales", "profit",
                            positive_part("profit").alias("positive_profit"),
                            negative_part("profit").alias("negative_profit"))

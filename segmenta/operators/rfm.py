@@ -22,19 +22,14 @@ from segmenta.functions.values import (
     AS_OF_DEFAULT,
     days_between,
     elapsed_days,
+    money_total,
     parse_timestamp,
     sales_amount,
-    to_money,
 )
 
 KEY = "customer_id"
 
 
-def _money_total(amount_col) -> F.Column:
-    """Exact decimal sum of non-null amounts, 0 when there are none."""
-    return F.coalesce(F.sum(to_money(amount_col)), F.lit(0)).cast("double")
-
-
 def rfm(sales: DataFrame, as_of: dt.datetime = AS_OF_DEFAULT,
         customer: str = KEY, order: str = "order_id", date: str = "order_date",
         amount: str = "sales") -> DataFrame:
@@ -55,7 +50,7 @@ def rfm(sales: DataFrame, as_of: dt.datetime = AS_OF_DEFAULT,
         .agg(
             F.max("_ts").alias("_last"),
             F.count("_order").alias("frequency"),
-            _money_total("_amount").alias("monetary"),
+            money_total("_amount").alias("monetary"),
         )
         .select(KEY, elapsed_days("_last", as_of).alias("recency"),
                 "frequency", "monetary")
@@ -95,7 +90,7 @@ def monetary_sum(sales: DataFrame, customer: str = KEY,
     """Total sales amount per customer, 0 when it has no amount."""
     return (sales.where(F.col(customer).isNotNull())
             .groupBy(F.col(customer).alias(KEY))
-            .agg(_money_total(sales_amount(amount)).alias("monetary")))
+            .agg(money_total(sales_amount(amount)).alias("monetary")))
 
 
 def rfm_assemble(sales: DataFrame, customer: str = KEY, date: str = "order_date",
@@ -114,7 +109,7 @@ def rfm_assemble(sales: DataFrame, customer: str = KEY, date: str = "order_date"
                 sales_amount(amount).alias("_amount"))
         .groupBy(KEY)
         .agg(F.max("_ts").alias("_last"), F.count(F.lit(1)).alias("frequency"),
-             _money_total("_amount").alias("monetary"))
+             money_total("_amount").alias("monetary"))
         .select(KEY, _days_to(latest, "_last").alias("recency"),
                 "frequency", "monetary")
     )

@@ -171,7 +171,7 @@ def row_weighted_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     fits = kmeans.fit_kmeans(points, KEY, FEATURES, range(2, 11), SEED, weight="weight")
     best = _best_k(_sweep_scores(points, fits, "weight"))
     labels = _labelled(points, fits[best])
-    segments = rfm_assemble(sales).join(labels, KEY, "left")
+    segments = rfm_assemble(sales).where("recency is not null").join(labels, KEY, "left")
     return attach_by_customer(sales, segments)
 
 
@@ -235,7 +235,7 @@ def row_weighted_ward(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
     points = cut_lineage(row_weighted_features(sales))
     tree = ward.ward_tree(points, KEY, FEATURES, weight="weight")
     labels = ward.flat_clusters(tree, KEY, k, "cluster_hc")
-    segments = rfm_assemble(sales).join(labels, KEY, "left")
+    segments = rfm_assemble(sales).where("recency is not null").join(labels, KEY, "left")
     return attach_by_customer(sales, segments)
 
 
@@ -251,7 +251,7 @@ def numeric_row_tree(spark: SparkSession, folder: str) -> DataFrame:
     keyed = with_dense_index(complete.select(*NUMERIC, "loaded_at", "source_file", "sales",
                                              "order_id", "customer_id"),
                              NUMERIC + ["loaded_at", "source_file", "sales", "order_id",
-                                        "customer_id"], "row_key", materialise=True)
+                                        "customer_id"], "row_key")
     scaled = cut_lineage(zscore_sample(keyed, NUMERIC, keep=["row_key"]))
     return ward.ward_tree(scaled, "row_key", NUMERIC_Z)
 
@@ -353,19 +353,22 @@ def affinity_propagation(spark: SparkSession, folder: str) -> DataFrame:
     labels, report = affinity.affinity_labels(points, KEY, FEATURES, {1: (damping, preference)})
     coded = affinity.exemplar_codes(labels, KEY)
     rep = report[1]
-    return coded.select(KEY, "cluster", "exemplar", F.lit(damping).alias("damping"),
+    found = F.lit(rep["converged"])  # exemplars of a fit that did not settle are no segments
+    return coded.select(KEY, F.when(found, F.col("cluster")).alias("cluster"),
+                        F.when(found, F.col("exemplar")).alias("exemplar"), F.lit(damping).alias("damping"),
                         F.lit(preference).alias("preference"),
-                        F.lit(rep["clusters"]).cast("int").alias("clusters"),
+                        F.lit(rep["clusters"] if rep["converged"] else 0).cast("int").alias("clusters"),
                         F.lit(rep["converged"]).alias("converged"),
                         F.lit(rep["iterations"]).cast("int").alias("iterations"))
 
 
-def affinity_hierarchical(spark: SparkSession, folder: str, block_size: int = 250) -> DataFrame:
+def affinity_hierarchical(spark: SparkSession, folder: str, block_size: int = 250,
+                          damping: float = 0.9) -> DataFrame:
     """Hierarchical AP: exact AP inside blocks, weighted AP over their exemplars,
     then every customer takes its nearest final exemplar."""
     points = customer_points(spark, folder)
     settings = _settings(spark, folder)
-    damping, preference = settings[_final_setting(spark, folder)]
+    preference = settings[_final_setting(spark, folder)][1]
     labels, report = affinity.affinity_labels(points, KEY, FEATURES, {1: (damping, preference)},
                                               block_size=block_size)
     rep = report[1]
@@ -376,15 +379,16 @@ def affinity_hierarchical(spark: SparkSession, folder: str, block_size: int = 25
 
 
 def gold_affinity(spark: SparkSession, folder: str) -> DataFrame:
-    """Grid report, then the final setting (more damping if it fails to converge);
-    every sales row with unscaled RFM and segment, exported as CSV."""
+    """Grid report, then the fixed final setting: every sales row with unscaled RFM
+    and segment, exported as CSV.  A fit that does not converge gives no segments."""
     bronze, silver, points = _points_from_tables(spark, folder)
     settings = _settings(spark, folder)
     _, grid = affinity.affinity_labels(points, KEY, FEATURES, settings)
     grid_path = work_path(spark, "affinity_grid") + "/grid"
     spark.createDataFrame(_report_rows(settings, grid), AP_REPORT).write.parquet(grid_path)
-    coded, rep, damping, _ = _affinity_fit(spark, folder, points)
-    segments = silver.join(coded.select(KEY, "cluster"), KEY, "left")
+    coded, rep, damping, _ = _affinity_fit(spark, folder, points, retry=False)
+    found = F.when(F.lit(bool(rep["converged"])), F.col("cluster")).alias("cluster")
+    segments = silver.join(coded.select(KEY, found), KEY, "left")
     exported = _export(spark, attach_by_customer(bronze, segments), "gold_affinity")
     return exported.withColumn("damping_used", F.lit(damping)) \
         .withColumn("converged", F.lit(bool(rep["converged"])))

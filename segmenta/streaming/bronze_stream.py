@@ -27,11 +27,10 @@ def _write_batch(bronze: str, quarantine: str):
 
 
 def start_bronze_stream(spark: SparkSession, source: str, bronze: str, quarantine: str,
-                        checkpoint: str, files_per_trigger: int | None = None,
-                        pattern: str = "*.parquet"):
+                        checkpoint: str, files_per_trigger: int | None = None):
     """Start the ingest stream over the delivery table files under ``source``."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    schema = spark.read.parquet(source).schema
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(source).dropDuplicates(["file_id"])
@@ -47,7 +46,8 @@ def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
 def stream_deliveries_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest stream until every delivered file is taken; return the bronze rows."""
     root = work_path(spark, "bronze_stream")
-    query = start_bronze_stream(spark, folder, f"{root}/bronze", f"{root}/quarantine",
-                                f"{root}/checkpoint", pattern="landing_files.parquet")
+    # A pattern, since a stream takes no plain path of a table stored as one file.
+    query = start_bronze_stream(spark, f"{folder}/landing_files.parque[t]", f"{root}/bronze",
+                                f"{root}/quarantine", f"{root}/checkpoint")
     query.awaitTermination()
     return read_bronze(spark, f"{root}/bronze")

@@ -16,8 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.functions.values import (AS_OF_DEFAULT, elapsed_days, parse_timestamp,
-                                       sales_amount, to_money)
+from segmenta.functions.values import (AS_OF_DEFAULT, elapsed_days, money_total,
+                                       parse_timestamp, sales_amount)
 from segmenta.session import work_path
 
 KEY = "customer_id"
@@ -28,7 +28,7 @@ def _upsert(table: str, as_of: dt.datetime):
         spark = changed.sparkSession
         rows = changed.select(KEY, elapsed_days("_last", as_of).alias("recency"),
                               F.col("frequency").cast("bigint").alias("frequency"),
-                              F.col("_money").cast("double").alias("monetary"))
+                              F.col("_money").alias("monetary"))
         if batch_id > 0:
             previous = spark.read.parquet(f"{table}/v={batch_id - 1}")
             rows = previous.join(rows.select(KEY), KEY, "left_anti").unionByName(rows)
@@ -39,18 +39,17 @@ def _upsert(table: str, as_of: dt.datetime):
 
 
 def start_silver_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        as_of: dt.datetime = AS_OF_DEFAULT, files_per_trigger: int | None = None,
-                        pattern: str = "*.parquet"):
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+                        as_of: dt.datetime = AS_OF_DEFAULT, files_per_trigger: int | None = None):
+    schema = spark.read.parquet(source).schema
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     rows = reader.parquet(source).where(F.col(KEY).isNotNull())
     totals = (rows.select(KEY, parse_timestamp("order_date").alias("_ts"), "order_id",
-                          to_money(sales_amount("sales")).alias("_amount"))
+                          sales_amount("sales").alias("_amount"))
               .groupBy(KEY)
               .agg(F.max("_ts").alias("_last"), F.count("order_id").alias("frequency"),
-                   F.coalesce(F.sum("_amount"), F.lit(0).cast("decimal(38,10)")).alias("_money")))
+                   money_total("_amount").alias("_money")))
     return (totals.writeStream.outputMode("update").foreachBatch(_upsert(table, as_of))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -63,7 +62,8 @@ def read_silver(spark: SparkSession, table: str) -> DataFrame:
 def stream_sales_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Run the silver stream over all sales rows; return the current silver table."""
     root = work_path(spark, "silver_stream")
-    query = start_silver_stream(spark, folder, f"{root}/silver", f"{root}/checkpoint",
-                                pattern="order_rows.parquet")
+    # A pattern, since a stream takes no plain path of a table stored as one file.
+    query = start_silver_stream(spark, f"{folder}/order_rows.parque[t]", f"{root}/silver",
+                                f"{root}/checkpoint")
     query.awaitTermination()
     return read_silver(spark, f"{root}/silver")
