@@ -114,14 +114,17 @@ def fit(labelled: DataFrame, sample_rows: int = 20_000) -> LanguageModel:
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     share = min(1.0, sample_rows / max(1, labelled.select("lang").count()))
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    counts = drawn.mapInArrow(_count, "lang string, kind int, slot int, n bigint").groupBy("lang", "kind", "slot").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(counts["lang"].unique())
+    counts = drawn.mapInArrow(_count, "lang string, kind int, slot int, n bigint").groupBy("lang", "kind", "slot").agg(F.sum("n").alias("n")).toArrow()
+    coded = counts["lang"].combine_chunks().dictionary_encode()
+    names = coded.dictionary.to_pylist()
+    languages = sorted(names)
+    column = np.array([languages.index(name) for name in names], dtype=np.int64)[coded.indices.to_numpy()]
+    kinds, slots, n = (counts[c].to_numpy() for c in ("kind", "slot", "n"))
     tables = []
     for kind, size in enumerate((TRIGRAM_SLOTS, WORD_SLOTS, len(SCRIPTS) + 1)):
         table = np.zeros((size, len(languages)))
-        for at, lang in enumerate(languages):
-            own = counts[(counts["kind"] == kind) & (counts["lang"] == lang)]
-            table[own["slot"], at] = own["n"]
+        own = kinds == kind
+        table[slots[own], column[own]] = n[own]
         tables.append(table)
     rates = [np.log((t + 0.5) / (t.sum(0) + 0.5 * len(t))).astype(np.float32) for t in tables[:2]]
     used = tables[2] > 0.001 * tables[2].sum(0)
