@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.llm import decontaminate, exact_dedup, language_id, near_dedup, packing, sentence_spans, token_counts, url_filter, warc
+from segmenta.llm import decontaminate, exact_dedup, language_id, near_dedup, packing, repeated_strings, sentence_spans, token_counts, url_filter, warc
 from segmenta.session import work_path
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
@@ -27,6 +27,11 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.deduplicated_table(_table(spark, folder, "documents"))
 
 
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that start earlier in the corpus."""
+    return repeated_strings.without_repeated_strings(_table(spark, folder, "documents")).drop("kept")
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word runs overlap by four fifths."""
     return near_dedup.near_duplicate_groups(_table(spark, folder, "documents"), width=4, percent=80)
