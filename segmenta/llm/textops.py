@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21  # texts are taken together up to this size; a longer text stands alone
+CHUNK_BYTES = 1 << 20  # texts are taken together up to this size; a longer text stands alone
 
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -25,18 +25,13 @@ _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64
 _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[ord("A"):ord("Z") + 1] = _BYTE_CODES[ord("a"):ord("z") + 1]
 _STEPS = np.random.default_rng(11).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, for exponents 0 to n - 1."""
-    if len(_powers["up"]) < n:
-        size = max(n, CHUNK_BYTES + 1)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[name] = np.cumprod(steps, dtype=np.uint64)
-    return _powers["up"][:n], _powers["down"][:n]
+def _powers(base: int, n: int) -> np.ndarray:
+    """Powers of an odd base modulo 2**64, for exponents 0 to n - 1."""
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64, out=steps)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -48,10 +43,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of ``codes[start:end]`` for each range, the same wherever the range lies."""
-    up, down = _power_tables(len(codes) + 1)
+    # The tables are made anew each time: kept ones would pile up in workers that run many tasks.
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum(codes * up[:len(codes)], dtype=np.uint64, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(codes * _powers(_BASE, len(codes) + 1)[:-1], dtype=np.uint64, out=sums[1:])
+    inverse = _powers(pow(_BASE, -1, 1 << 64), len(codes) + 1)
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
