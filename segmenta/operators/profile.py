@@ -12,6 +12,9 @@ from pyspark.sql.types import IntegralType
 
 from segmenta.functions.values import sales_amount
 from segmenta.operators.ranking import group_medians, group_quantiles
+from segmenta.session import cut_lineage
+
+LITERAL_CODES = 100
 
 
 def label_codes(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -37,12 +40,18 @@ def label_codes(df: DataFrame, cols: list[str]) -> DataFrame:
 def label_encode(df: DataFrame, cols: list[str], suffix: str = "_encoded") -> DataFrame:
     """Add ``<col>_encoded`` integer codes for each column in ``cols``.
 
-    The code table holds the distinct values only; adaptive execution
-    broadcasts it when it is small and shuffles otherwise.
+    Up to ``LITERAL_CODES`` codes are looked up in a literal map, without a
+    shuffle; longer lists are joined.
     """
-    codes = label_codes(df, cols)
+    codes = cut_lineage(label_codes(df, cols))
+    found = codes.limit(LITERAL_CODES + 1).collect()
     out = df
     for c in cols:
+        if len(found) <= LITERAL_CODES:
+            pairs = [F.lit(x) for r in found if r["column"] == c for x in (r["value"], r["code"])]
+            code = F.create_map(*pairs)[F.col(c).cast("string")] if pairs else F.lit(None)
+            out = out.withColumn(c + suffix, code.cast("int"))
+            continue
         table = (codes.where(F.col("column") == c)
                  .select(F.col("value").alias(f"_{c}_v"), F.col("code").alias(c + suffix)))
         out = out.join(table, out[c].cast("string") == table[f"_{c}_v"], "left").drop(f"_{c}_v")

@@ -26,6 +26,7 @@ from segmenta.functions.values import (
     parse_timestamp,
     sales_amount,
 )
+from segmenta.session import staged_table
 
 KEY = "customer_id"
 
@@ -120,12 +121,13 @@ def attach_by_customer(sales: DataFrame, per_customer: DataFrame,
     """Left-join per-customer columns onto every sales row.
 
     Sales columns keep their order and values; rows without a customer get
-    nulls.  No row order is promised.  The per-customer side is shuffled
-    on the key (it grows with the customers, so it is not broadcast unless
-    adaptive execution measures it small).
+    nulls.  No row order is promised.  The per-customer side is written out
+    first: its size then tells whether it can be broadcast, and where it
+    cannot, adaptive execution may split a customer who holds many rows over
+    several tasks, which a join straight after a ``groupBy`` on the key rules out.
     """
     extra = [c for c in per_customer.columns if c != KEY]
-    right = per_customer.withColumnRenamed(KEY, "_key")
+    right = staged_table(per_customer.withColumnRenamed(KEY, "_key"), "per-customer")
     joined = sales.join(right, sales[customer] == right["_key"], "left")
     return joined.select(*[sales[c] for c in sales.columns], *extra)
 

@@ -5,8 +5,8 @@ sqrt(2ab / (a + b)) * ||p - q|| (Ward, 1963).  Ward's linkage is reducible,
 so every pair of mutual nearest neighbours can merge in the same round
 without changing the tree (Murtagh, 1983).  A round is:
 
-1. nearest neighbour of every active cluster, from bounded block pairs
-   (:mod:`segmenta.operators.blocks`), then ``min`` per cluster;
+1. nearest neighbour of every active cluster, searched in its own block of
+   close clusters and in those other blocks that can hold a nearer one;
 2. a self-join that keeps mutual pairs, and one new cluster per pair;
 3. the new active set written to the checkpoint folder (lineage cut).
 
@@ -29,41 +29,102 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from segmenta.operators.blocks import DEFAULT_BLOCK, paired_sides
+from segmenta.operators.blocks import DEFAULT_BLOCK
 from segmenta.operators.indexing import with_dense_index
 from segmenta.session import cut_lineage, work_path
 
 BAND = 1 << 40  # id band per round; leaf ids and representatives stay below it
 LOCAL_LIMIT = 2000
+SLICE = 256  # clusters compared with a whole block at once
 
 _NN = StructType([StructField("cid", LongType()), StructField("nn", LongType()),
-                  StructField("d2", DoubleType())])
+                  StructField("d2", DoubleType()), StructField("draw", LongType())])
 _MERGES = StructType([StructField("tmp_id", LongType()), StructField("left_tmp", LongType()),
                       StructField("right_tmp", LongType()), StructField("height", DoubleType()),
                       StructField("size", DoubleType()), StructField("round", LongType()),
                       StructField("seq", LongType())])
 
 
-def _nearest_fn(cols: list[str]):
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"cid": [], "nn": [], "d2": []})
-        a = left[cols].to_numpy(dtype=float)
-        b = right[cols].to_numpy(dtype=float)
-        sa = left["size"].to_numpy(dtype=float)
-        sb = right["size"].to_numpy(dtype=float)
-        diff2 = ((a[:, None, :] - b[None, :, :]) ** 2).sum(2)
-        d2 = 2.0 * sa[:, None] * sb[None, :] / (sa[:, None] + sb[None, :]) * diff2
-        rid = right["cid"].to_numpy()
-        lid = left["cid"].to_numpy()
-        d2[lid[:, None] == rid[None, :]] = np.inf
-        order = np.argsort(rid, kind="stable")
-        d2 = d2[:, order]
-        rid = rid[order]
-        best = d2.argmin(1)
-        out = pd.DataFrame({"cid": lid, "nn": rid[best], "d2": d2[np.arange(len(lid)), best]})
-        return out[np.isfinite(out["d2"])]
-    return run
+def _pair_order(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """A draw per pair of clusters, the same from both ends."""
+    low, high = np.minimum(one, other).astype(np.uint64), np.maximum(one, other).astype(np.uint64)
+    mixed = (low * np.uint64(0x9E3779B97F4A7C15)) ^ (high * np.uint64(0xC2B2AE3D27D4EB4F))
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed >> np.uint64(2)).astype(np.int64)
+
+
+def _nearest(left: pd.DataFrame, right: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
+    """Nearest cluster of ``right`` for each one of ``left``, a slice of ``left`` at a time."""
+    rid, sb = right["cid"].to_numpy(), right["size"].to_numpy(dtype=float)
+    b = right[cols].to_numpy(dtype=float)
+    parts = []
+    for at in range(0, len(left), SLICE):
+        some = left.iloc[at:at + SLICE]
+        lid, sa = some["cid"].to_numpy(), some["size"].to_numpy(dtype=float)
+        a = some[cols].to_numpy(dtype=float)
+        d2 = np.zeros((len(lid), len(rid)))
+        for i in range(len(cols)):
+            d2 += (a[:, i, None] - b[None, :, i]) ** 2
+        d2 *= 2.0 * (sa[:, None] * sb) / (sa[:, None] + sb)
+        d2[lid[:, None] == rid] = np.inf
+        best = d2.min(1)
+        row, col = np.nonzero((d2 == best[:, None]) & np.isfinite(best)[:, None])
+        draw = _pair_order(lid[row], rid[col])
+        order = np.lexsort((draw, row))
+        row, col, draw = row[order], col[order], draw[order]
+        first = np.append(True, row[1:] != row[:-1])[:len(row)]
+        parts.append(pd.DataFrame({"cid": lid[row[first]], "nn": rid[col[first]],
+                                   "d2": best[row[first]], "draw": draw[first]}))
+    return pd.concat(parts) if parts else pd.DataFrame({"cid": [], "nn": [], "d2": [], "draw": []})
+
+
+def _curve_position(active: DataFrame, cols: list[str]):
+    """Position of a point on a Z-order curve, on which close points mostly lie close."""
+    ends = active.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
+    bits = min(16, 62 // len(cols))
+    position = F.lit(0).cast("bigint")
+    for i, c in enumerate(cols):
+        low, width = ends[f"lo_{c}"], (ends[f"hi_{c}"] - ends[f"lo_{c}"]) or 1.0
+        step = F.least(F.floor((F.col(c) - F.lit(low)) / F.lit(width) * F.lit(float(1 << bits))),
+                       F.lit((1 << bits) - 1)).cast("bigint")
+        for bit in range(bits):
+            position = position.bitwiseOR(
+                F.shiftleft(F.shiftright(step, bit).bitwiseAND(F.lit(1).cast("bigint")), bit * len(cols) + i))
+    return position
+
+
+def nearest_clusters(active: DataFrame, cols: list[str], block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """(cid, nn, d2): the cluster that each one of ``active`` merges with at the least height.
+
+    Clusters are dealt into blocks of ``block_size`` along a Z-order curve.  The
+    nearest one in its own block bounds how far a cluster has to look: it meets
+    another block only if the block's bounding box and least size allow a merge
+    at or below that height.  The result is exact.  Of several nearest clusters
+    the one with the least draw for the pair counts, so large groups of equal
+    points pair up in a few rounds.
+    """
+    placed = with_dense_index(active.withColumn("_z", _curve_position(active, cols)), ["_z", "cid"], "_i")
+    placed = placed.select("cid", "size", *cols, F.expr(f"_i div {int(block_size)}").alias("block"))
+    own = cut_lineage(placed.groupBy("block").applyInPandas(lambda rows: _nearest(rows, rows, cols), _NN))
+    reach = placed.join(own.select("cid", "d2"), "cid", "left").withColumn("d2", F.coalesce("d2", F.lit(float("inf"))))
+    boxes = cut_lineage(placed.groupBy("block").agg(
+        F.min("size").alias("least"), *[F.min(c).alias(f"lo_{c}") for c in cols],
+        *[F.max(c).alias(f"hi_{c}") for c in cols]).withColumnRenamed("block", "other"))
+    gap2 = sum((F.greatest(F.col(f"lo_{c}") - F.col(c), F.col(c) - F.col(f"hi_{c}"), F.lit(0.0)) ** 2
+                for c in cols), F.lit(0.0))
+    floor = 2.0 * F.col("size") * F.col("least") / (F.col("size") + F.col("least")) * gap2
+    # The slack covers rounding: a block is passed over only if it surely holds nothing nearer.
+    asking = reach.join(boxes, (F.col("block") != F.col("other")) & (floor * (1 - 1e-9) <= F.col("d2")))
+    asking = asking.select("cid", "size", *cols, "other", F.pmod(F.xxhash64("cid"), F.lit(1 << 20)).alias("_h"))
+    per_block = asking.groupBy("other").agg(F.ceil(F.count(F.lit(1)) / F.lit(4.0 * block_size)).alias("parts"))
+    per_block = cut_lineage(per_block)
+    asking = asking.join(per_block, "other").withColumn("part", F.col("_h") % F.col("parts")).drop("_h", "parts")
+    asked = placed.withColumnRenamed("block", "other").join(
+        per_block.select("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")), "other")
+    others = (asking.groupBy("other", "part").cogroup(asked.groupBy("other", "part"))
+              .applyInPandas(lambda left, right: _nearest(left, right, cols), _NN))
+    return (own.unionByName(others).groupBy("cid").agg(F.min(F.struct("d2", "draw", "nn")).alias("_b"))
+            .select("cid", F.col("_b.nn").alias("nn"), F.col("_b.d2").alias("d2")))
 
 
 def nn_chain(ids: np.ndarray, sizes: np.ndarray, points: np.ndarray, first_id: int):
@@ -142,11 +203,7 @@ def ward_tree(points: DataFrame, key: str, cols: list[str], weight: str | None =
     merge_parts = []
     while m > max(local_limit, 1):
         round_no += 1
-        lside, rside, _ = paired_sides(active, active, "cid", m, m, block_size)
-        nn = (lside.groupBy("_pair").cogroup(rside.groupBy("_pair"))
-              .applyInPandas(_nearest_fn(cols), _NN)
-              .groupBy("cid").agg(F.min(F.struct("d2", "nn")).alias("_b"))
-              .select("cid", F.col("_b.nn").alias("nn"), F.col("_b.d2").alias("d2")))
+        nn = cut_lineage(nearest_clusters(active, cols, block_size))
         x, y = nn.alias("x"), nn.alias("y")
         pairs = (x.join(y, (F.col("x.nn") == F.col("y.cid")) & (F.col("y.nn") == F.col("x.cid"))
                         & (F.col("x.cid") < F.col("y.cid")))
@@ -260,12 +317,14 @@ def cut_height(tree: DataFrame, n: int, k: int):
     return row["height"] if row else None
 
 
-def flat_clusters(tree: DataFrame, key: str, k: int, name: str = "cluster") -> DataFrame:
+def flat_clusters(tree: DataFrame, key: str, k: int, name: str = "cluster",
+                  positions: DataFrame | None = None) -> DataFrame:
     """Cut into at most k clusters, numbered 1.. by smallest member key.
 
     The top clusters are the kept nodes directly under removed merges (at
     most k of them); each covers a contiguous range of dendrogram
-    positions, so leaves are labelled by a range lookup.
+    positions, so leaves are labelled by a range lookup.  Pass the tree's
+    ``leaf_positions`` as ``positions`` when cutting it several times.
     """
     leaves = tree.where(F.col("left_id").isNull())
     n = leaves.count()
@@ -280,7 +339,7 @@ def flat_clusters(tree: DataFrame, key: str, k: int, name: str = "cluster") -> D
                  .join(removed.select("node_id"), "node_id", "left_anti"))
     if removed.limit(1).count() == 0:
         kept_tops = tree.select("node_id").agg(F.max("node_id").alias("node_id"))
-    pos = leaf_positions(tree)
+    pos = leaf_positions(tree) if positions is None else positions
     tops = (kept_tops.join(pos, "node_id").join(tree.select("node_id", "size"), "node_id")
             .collect())
     if len(tops) > k:

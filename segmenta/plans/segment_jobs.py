@@ -406,8 +406,9 @@ def compare_algorithms(spark: SparkSession, folder: str) -> DataFrame:
     table = points.select(KEY, *FEATURES,
                           *[kmeans.nearest(FEATURES, km[k]).alias(f"kmeans_{k}") for k in ks],
                           *[kmeans.nearest(FEATURES, mb[k]).alias(f"minibatch_{k}") for k in ks])
+    positions = cut_lineage(ward.leaf_positions(tree))
     for k in ks:
-        table = table.join(ward.flat_clusters(tree, KEY, k, f"ward_{k}"), KEY)
+        table = table.join(ward.flat_clusters(tree, KEY, k, f"ward_{k}", positions), KEY)
     coded, rep, _, _ = _affinity_fit(spark, folder, points, retry=False)
     table = cut_lineage(table.join(coded.select(KEY, F.col("cluster").alias("affinity")), KEY, "left"))
     names = [f"{a}_{k}" for a in ("kmeans", "minibatch", "ward") for k in ks] + ["affinity"]

@@ -182,3 +182,28 @@ def test_affinity_in_blocks_assigns_every_point(spark):
     ex = x.loc[out.exemplar.unique()].to_numpy()
     d = ((x.loc[out.customer_id].to_numpy()[:, None] - ex[None]) ** 2).sum(2)
     assert np.allclose(d.min(1), ((x.loc[out.customer_id].to_numpy() - x.loc[out.exemplar].to_numpy()) ** 2).sum(1))
+
+
+def test_nearest_clusters_match_all_pairs(spark):
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.normal(size=(500, 3)), rng.normal(scale=0.01, size=(200, 3)) + 5, [[900.0, 0, 0]]])
+    pdf = pd.DataFrame(x, columns=COLS).assign(cid=np.arange(len(x)), size=rng.integers(1, 50, len(x)).astype(float))
+    got = ward.nearest_clusters(spark.createDataFrame(pdf), COLS, block_size=32).toPandas().sort_values("cid")
+    size = pdf["size"].to_numpy()
+    d2 = ((x[:, None] - x[None]) ** 2).sum(2) * 2 * size[:, None] * size / (size[:, None] + size)
+    np.fill_diagonal(d2, np.inf)
+    assert len(got) == len(x) and np.allclose(got.d2, d2.min(1))
+    assert np.allclose(d2[got.cid, got.nn], d2.min(1))
+
+
+def test_ward_merges_many_equal_points(spark):
+    df = spark.range(600).selectExpr("id AS k", "double(id % 2) AS x", "double(0) AS y")
+    tree = ward.ward_tree(df, "k", ["x", "y"], local_limit=10, block_size=64).toPandas()
+    merges = tree[tree.left_id.notna()]
+    assert len(merges) == 599 and (merges.height == 0).sum() == 598
+    assert merges.height.max() == pytest.approx(np.sqrt(300))
+
+
+def test_kmeans_ends_with_fewer_distinct_points_than_clusters(spark):
+    df = spark.range(40).selectExpr("string(id) AS customer_id", "double(id % 2) AS x", "double(0) AS y", "double(0) AS z")
+    assert kmeans.fit_kmeans(df, "customer_id", COLS, [2, 3])[2][:, 0].tolist() in ([0, 1], [1, 0])

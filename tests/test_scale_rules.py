@@ -5,7 +5,8 @@ from segmenta.functions.values import money_total
 from segmenta.operators.indexing import with_dense_index
 from segmenta.operators.ward import ward_tree
 from segmenta.streaming import bronze_stream, silver_stream
-from segmenta.operators.rfm import rfm
+from segmenta.operators.profile import label_encode
+from segmenta.operators.rfm import attach_by_customer, rfm
 
 
 def test_every_row_gets_its_own_number(spark):
@@ -35,3 +36,31 @@ def test_streams_read_tables_of_several_files(spark, data_dir, scratch):
     assert sorted(silver_stream.stream_sales_to_silver(spark, scratch).collect()) == sorted(rfm(sales).collect())
     one = bronze_stream.stream_deliveries_to_bronze(spark, f"{data_dir}/sf0.001").count()
     assert bronze_stream.stream_deliveries_to_bronze(spark, scratch).count() == one > 0
+
+
+def test_a_customer_with_many_rows_is_split_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        sales = spark.range(0, 200_000, 1, 8).selectExpr(
+            "id", "IF(id % 3 > 0, 'hot', string(id % 1000)) AS customer_id", "sha2(string(id), 256) AS note")
+        joined = attach_by_customer(sales, sales.groupBy("customer_id").agg(F.count("*").alias("n")))
+        assert joined.where("customer_id = 'hot' AND n = 133333").count() == 133333
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def test_long_lists_of_labels_get_the_same_codes(spark):
+    rows = spark.range(300).selectExpr("IF(id = 7, NULL, lpad(string(id), 3, '0')) AS long", "string(id % 3) AS short")
+    for cols in (["short"], ["long", "short"]):
+        got = label_encode(rows, cols).collect()
+        assert len(got) == 300 and all(r.short_encoded == int(r.short) for r in got)
+    assert sorted(r.long_encoded for r in got if r.long) == list(range(299))
+    assert [r.long_encoded for r in got if r.long is None] == [None]
