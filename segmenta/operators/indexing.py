@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.session import cut_lineage
+from segmenta.session import staged_table
 
 
 def with_dense_index(df: DataFrame, order_cols: list[str], name: str = "idx",
@@ -19,14 +19,14 @@ def with_dense_index(df: DataFrame, order_cols: list[str], name: str = "idx",
 
     ``order_cols`` should be unique; rows tied on them get distinct but
     arbitrary positions.  Spark samples range bounds anew for every job, so the
-    ranged rows are checkpointed: counting and numbering see the same ranges.
+    ranged rows are written first: counting and numbering see the same ranges.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = cut_lineage(df.repartitionByRange(max(1, n_parts), *order_cols)
+    ranged = staged_table(df.repartitionByRange(max(1, n_parts), *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id()), "ranged")
     counts = {r["_pid"]: r["n"] for r in
               ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, total = [], 0

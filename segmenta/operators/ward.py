@@ -31,7 +31,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from segmenta.operators.blocks import DEFAULT_BLOCK
 from segmenta.operators.indexing import with_dense_index
-from segmenta.session import cut_lineage, work_path
+from segmenta.session import staged_table, work_path
 
 BAND = 1 << 40  # id band per round; leaf ids and representatives stay below it
 LOCAL_LIMIT = 2000
@@ -45,6 +45,11 @@ _MERGES = StructType([StructField("tmp_id", LongType()), StructField("left_tmp",
                       StructField("seq", LongType())])
 
 
+def _staged(df: DataFrame) -> DataFrame:
+    """Cut the lineage with a written table: checkpoints would hand their growing constraints to the next round's plans."""
+    return staged_table(df, "ward-step")
+
+
 def _pair_order(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """A draw per pair of clusters, the same from both ends."""
     low, high = np.minimum(one, other).astype(np.uint64), np.maximum(one, other).astype(np.uint64)
@@ -82,15 +87,19 @@ def _curve_position(active: DataFrame, cols: list[str]):
     """Position of a point on a Z-order curve, on which close points mostly lie close."""
     ends = active.agg(*[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols]).first()
     bits = min(16, 62 // len(cols))
-    position = F.lit(0).cast("bigint")
-    for i, c in enumerate(cols):
-        low, width = ends[f"lo_{c}"], (ends[f"hi_{c}"] - ends[f"lo_{c}"]) or 1.0
-        step = F.least(F.floor((F.col(c) - F.lit(low)) / F.lit(width) * F.lit(float(1 << bits))),
-                       F.lit((1 << bits) - 1)).cast("bigint")
-        for bit in range(bits):
-            position = position.bitwiseOR(
-                F.shiftleft(F.shiftright(step, bit).bitwiseAND(F.lit(1).cast("bigint")), bit * len(cols) + i))
-    return position
+    low = [ends[f"lo_{c}"] for c in cols]
+    width = [(ends[f"hi_{c}"] - ends[f"lo_{c}"]) or 1.0 for c in cols]
+
+    def position(*values: pd.Series) -> pd.Series:
+        out = np.zeros(len(values[0]), dtype=np.int64)
+        for i, v in enumerate(values):
+            step = np.clip((v.to_numpy() - low[i]) / width[i] * (1 << bits), 0, (1 << bits) - 1).astype(np.int64)
+            for bit in range(bits):
+                out |= (step >> bit & 1) << (bit * len(cols) + i)
+        return pd.Series(out)
+
+    # In NumPy: as a column expression it would be some hundred nested terms, compiled anew every round.
+    return F.pandas_udf(position, "bigint")(*cols)
 
 
 def nearest_clusters(active: DataFrame, cols: list[str], block_size: int = DEFAULT_BLOCK) -> DataFrame:
@@ -105,9 +114,9 @@ def nearest_clusters(active: DataFrame, cols: list[str], block_size: int = DEFAU
     """
     placed = with_dense_index(active.withColumn("_z", _curve_position(active, cols)), ["_z", "cid"], "_i")
     placed = placed.select("cid", "size", *cols, F.expr(f"_i div {int(block_size)}").alias("block"))
-    own = cut_lineage(placed.groupBy("block").applyInPandas(lambda rows: _nearest(rows, rows, cols), _NN))
+    own = _staged(placed.groupBy("block").applyInPandas(lambda rows: _nearest(rows, rows, cols), _NN))
     reach = placed.join(own.select("cid", "d2"), "cid", "left").withColumn("d2", F.coalesce("d2", F.lit(float("inf"))))
-    boxes = cut_lineage(placed.groupBy("block").agg(
+    boxes = _staged(placed.groupBy("block").agg(
         F.min("size").alias("least"), *[F.min(c).alias(f"lo_{c}") for c in cols],
         *[F.max(c).alias(f"hi_{c}") for c in cols]).withColumnRenamed("block", "other"))
     gap2 = sum((F.greatest(F.col(f"lo_{c}") - F.col(c), F.col(c) - F.col(f"hi_{c}"), F.lit(0.0)) ** 2
@@ -117,9 +126,9 @@ def nearest_clusters(active: DataFrame, cols: list[str], block_size: int = DEFAU
     asking = reach.join(boxes, (F.col("block") != F.col("other")) & (floor * (1 - 1e-9) <= F.col("d2")))
     asking = asking.select("cid", "size", *cols, "other", F.pmod(F.xxhash64("cid"), F.lit(1 << 20)).alias("_h"))
     per_block = asking.groupBy("other").agg(F.ceil(F.count(F.lit(1)) / F.lit(4.0 * block_size)).alias("parts"))
-    per_block = cut_lineage(per_block)
+    per_block = _staged(per_block)
     asking = asking.join(per_block, "other").withColumn("part", F.col("_h") % F.col("parts")).drop("_h", "parts")
-    asked = placed.withColumnRenamed("block", "other").join(
+    asked = placed.select(*[F.col(c).alias(c) for c in ["cid", "size", *cols]], F.col("block").alias("other")).join(
         per_block.select("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")), "other")
     others = (asking.groupBy("other", "part").cogroup(asked.groupBy("other", "part"))
               .applyInPandas(lambda left, right: _nearest(left, right, cols), _NN))
@@ -195,7 +204,7 @@ def ward_tree(points: DataFrame, key: str, cols: list[str], weight: str | None =
     leaves = with_dense_index(
         points.select(key, *[F.col(c).cast("double").alias(c) for c in cols], w.alias("size")),
         [key], "node_id")
-    leaves = cut_lineage(leaves)
+    leaves = _staged(leaves)
     n = leaves.count()
     active = leaves.select(F.col("node_id").alias("cid"), "size", *cols)
     m = n
@@ -203,7 +212,7 @@ def ward_tree(points: DataFrame, key: str, cols: list[str], weight: str | None =
     merge_parts = []
     while m > max(local_limit, 1):
         round_no += 1
-        nn = cut_lineage(nearest_clusters(active, cols, block_size))
+        nn = _staged(nearest_clusters(active, cols, block_size))
         x, y = nn.alias("x"), nn.alias("y")
         pairs = (x.join(y, (F.col("x.nn") == F.col("y.cid")) & (F.col("y.nn") == F.col("x.cid"))
                         & (F.col("x.cid") < F.col("y.cid")))
@@ -216,7 +225,7 @@ def ward_tree(points: DataFrame, key: str, cols: list[str], weight: str | None =
         merged = pairs.join(ca, "a").join(cb, "b")
         total = F.col("sa") + F.col("sb")
         new_id = (F.lit(round_no * BAND) + F.pmod(F.col("a"), F.lit(BAND))).cast("bigint")
-        merged = cut_lineage(merged.select(
+        merged = _staged(merged.select(
             new_id.alias("tmp_id"), "a", "b", "d2", total.alias("size"),
             *[((F.col("sa") * F.col(f"a_{c}") + F.col("sb") * F.col(f"b_{c}")) / total).alias(c)
               for c in cols]))
@@ -228,7 +237,7 @@ def ward_tree(points: DataFrame, key: str, cols: list[str], weight: str | None =
         merges.write.mode("overwrite").parquet(part)
         merge_parts.append(part)
         gone = merged.select(F.col("a").alias("cid")).unionByName(merged.select(F.col("b").alias("cid")))
-        active = cut_lineage(
+        active = _staged(
             active.join(gone, "cid", "left_anti")
             .unionByName(merged.select(F.col("tmp_id").alias("cid"), "size", *cols)))
         m = active.count()
@@ -254,7 +263,7 @@ def _number_tree(leaves: DataFrame, merges: DataFrame, key: str, n: int) -> Data
     leaf_rows = leaves.select("node_id", key, F.lit(None).cast("bigint").alias("left_id"),
                               F.lit(None).cast("bigint").alias("right_id"),
                               F.lit(0.0).alias("height"), F.col("size").cast("bigint").alias("size"))
-    return cut_lineage(leaf_rows.unionByName(numbered))
+    return _staged(leaf_rows.unionByName(numbered))
 
 
 # ---------------------------------------------------------------- tree questions
@@ -276,11 +285,11 @@ def path_sums(edges: DataFrame, value: str) -> DataFrame:
     suffice.  ``edges`` holds (node_id, parent, value) for non-root nodes.
     """
     state = edges.select("node_id", F.col("parent").alias("anc"), F.col(value).alias("acc"))
-    state = cut_lineage(state)
+    state = _staged(state)
     while state.where(F.col("anc").isNotNull()).limit(1).count() > 0:
         up = state.select(F.col("node_id").alias("anc"), F.col("anc").alias("_anc2"),
                           F.col("acc").alias("_acc2"))
-        state = cut_lineage(
+        state = _staged(
             state.join(up, "anc", "left")
             .select("node_id", F.col("_anc2").alias("anc"),
                     (F.col("acc") + F.when(F.col("anc").isNotNull(), F.coalesce("_acc2", F.lit(0)))
