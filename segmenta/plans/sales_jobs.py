@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.functions.values import parse_timestamp, sales_amount
-from segmenta.operators import profile, reports
+from segmenta.operators import behaviour, profile, reports
 from segmenta.operators import rfm as rfm_ops
 from segmenta.operators.ranking import quantile_scores
 from segmenta.plans.sql_text import (AS_OF, DATA_RFM_CTE, RFM_CTE, TYPED_ROWS, amount,
@@ -367,3 +367,36 @@ ZSCORE_ROW_WEIGHTED_SQL = (
     f"CASE WHEN sr > 0 THEN (recency - mr) / sr ELSE 0.0 END AS recency_z, "
     f"CASE WHEN sf > 0 THEN (frequency - mf) / sf ELSE 0.0 END AS frequency_z, "
     f"CASE WHEN sm > 0 THEN (monetary - mm) / sm ELSE 0.0 END AS monetary_z FROM p, m, s")
+
+
+# ---------------------------------------------------------------- behaviour
+def monthly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.cohort_retention(sales_rows(spark, folder))
+
+
+COHORT_RETENTION_SQL = (
+    f"WITH typed AS ({TYPED_ROWS}), m AS (SELECT customer_id, CAST(date_trunc('month', order_ts) AS DATE) AS month, "
+    f"amount FROM typed WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL), "
+    "c AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY 1), "
+    "size AS (SELECT cohort_month, count(*) AS customers FROM c GROUP BY 1), "
+    "grid AS (SELECT cohort_month, customers, CAST(unnest(generate_series(CAST(cohort_month AS TIMESTAMP), "
+    "(SELECT CAST(max(month) AS TIMESTAMP) FROM m), INTERVAL 1 MONTH)) AS DATE) AS month FROM size), "
+    f"cell AS (SELECT cohort_month, month, count(DISTINCT customer_id) AS active, {money_sum('amount')} AS sales "
+    "FROM m JOIN c USING (customer_id) GROUP BY 1, 2) "
+    "SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since, customers, "
+    "coalesce(active, 0) AS active, coalesce(active, 0) / customers AS retention, coalesce(sales, 0.0) AS sales "
+    "FROM grid LEFT JOIN cell USING (cohort_month, month)")
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.bought_together(sales_rows(spark, folder))
+
+
+BOUGHT_TOGETHER_SQL = (
+    "WITH h AS (SELECT DISTINCT order_id, product_id FROM order_rows WHERE order_id IS NOT NULL AND product_id IS NOT NULL), "
+    "p AS (SELECT product_id, count(*) AS n FROM h GROUP BY 1), "
+    "j AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders "
+    "FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2) "
+    "SELECT product_a, product_b, orders, orders / pa.n AS confidence_a_b, orders / pb.n AS confidence_b_a, "
+    "orders * (SELECT count(DISTINCT order_id) FROM h) / (pa.n * pb.n) AS lift "
+    "FROM j JOIN p pa ON product_a = pa.product_id JOIN p pb ON product_b = pb.product_id")

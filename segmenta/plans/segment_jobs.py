@@ -333,16 +333,12 @@ def affinity_grid_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _affinity_fit(spark, folder, points, block_size=affinity.BLOCK_SIZE, retry=True):
-    """Fit the final setting; if it does not converge, retry with more damping."""
+def _affinity_fit(spark, folder, points):
+    """Labels and report of the final setting, with its damping."""
     settings = _settings(spark, folder)
     damping, preference = settings[_final_setting(spark, folder)]
-    tried = [damping] + ([d for d in (0.7, 0.9) if d > damping] if retry else [])
-    for d in tried:
-        labels, report = affinity.affinity_labels(points, KEY, FEATURES, {1: (d, preference)},
-                                                  block_size=block_size)
-        if report[1]["converged"] or d == tried[-1]:
-            return affinity.exemplar_codes(labels, KEY), report[1], d, preference
+    labels, report = affinity.affinity_labels(points, KEY, FEATURES, {1: (damping, preference)})
+    return affinity.exemplar_codes(labels, KEY), report[1], damping
 
 
 def affinity_propagation(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,7 +382,7 @@ def gold_affinity(spark: SparkSession, folder: str) -> DataFrame:
     _, grid = affinity.affinity_labels(points, KEY, FEATURES, settings)
     grid_path = work_path(spark, "affinity_grid") + "/grid"
     spark.createDataFrame(_report_rows(settings, grid), AP_REPORT).write.parquet(grid_path)
-    coded, rep, damping, _ = _affinity_fit(spark, folder, points, retry=False)
+    coded, rep, damping = _affinity_fit(spark, folder, points)
     found = F.when(F.lit(bool(rep["converged"])), F.col("cluster")).alias("cluster")
     segments = silver.join(coded.select(KEY, found), KEY, "left")
     exported = _export(spark, attach_by_customer(bronze, segments), "gold_affinity")
@@ -409,7 +405,7 @@ def compare_algorithms(spark: SparkSession, folder: str) -> DataFrame:
     positions = cut_lineage(ward.leaf_positions(tree))
     for k in ks:
         table = table.join(ward.flat_clusters(tree, KEY, k, f"ward_{k}", positions), KEY)
-    coded, rep, _, _ = _affinity_fit(spark, folder, points, retry=False)
+    coded, rep, _ = _affinity_fit(spark, folder, points)
     table = cut_lineage(table.join(coded.select(KEY, F.col("cluster").alias("affinity")), KEY, "left"))
     names = [f"{a}_{k}" for a in ("kmeans", "minibatch", "ward") for k in ks] + ["affinity"]
     scores = silhouette.silhouettes(table, KEY, FEATURES, names, check=False)

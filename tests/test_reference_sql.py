@@ -24,9 +24,11 @@ PAIRS = [
     (J.extended_rfm_correlations, J.CORR_MATRIX_RFM_SQL),
     (J.scaled_rfm, J.ZSCORE_POPULATION_SQL), (J.scaled_numeric_rows, J.ZSCORE_SAMPLE_SQL),
     (J.scaled_rfm_row_weighted, J.ZSCORE_ROW_WEIGHTED_SQL),
+    (J.monthly_retention, J.COHORT_RETENTION_SQL),
+    (J.products_bought_together, J.BOUGHT_TOGETHER_SQL),
     (J.customer_rfm_scores, J.RFM_SCORES_SQL),
 ]
-ODD_PAIRS = PAIRS[:8] + [PAIRS[-1]]
+ODD_PAIRS = PAIRS[:8] + PAIRS[-3:]
 
 
 def _norm(v):
