@@ -159,3 +159,17 @@ def histogram(values: DataFrame, col: str, bins: int = 20) -> DataFrame:
 def frequency_histogram(df: DataFrame, bins: int = 20) -> DataFrame:
     from segmenta.operators.rfm import frequency_rows
     return histogram(frequency_rows(df), "frequency", bins)
+
+
+def current_lines(df: DataFrame) -> DataFrame:
+    """One typed row per sales line (``row_id``), in its latest delivered version.
+
+    The version with the latest ``loaded_at`` counts; of several, the greatest
+    row, compared column by column.  All values come from that one version.  A
+    date text in no known layout fails the job.
+    """
+    latest = df.groupBy("row_id").agg(F.max(F.struct(F.col("loaded_at").alias("_at"), *df.columns)).alias("_v"))
+    typed = {"order_date": parse_timestamp("_v.order_date").alias("order_ts"),
+             "ship_date": parse_timestamp("_v.ship_date").alias("ship_ts"),
+             "sales": sales_amount("_v.sales").alias("sales")}
+    return latest.select(*[typed.get(c, F.col(f"_v.{c}")) for c in df.columns])

@@ -15,7 +15,8 @@ from segmenta.operators import rfm as rfm_ops
 from segmenta.operators.ranking import quantile_scores
 from segmenta.plans.sql_text import (AS_OF, DATA_RFM_CTE, RFM_CTE, TYPED_ROWS, amount,
                                      days, money_sum, timestamp)
-from segmenta.sources.tables import read_table
+from segmenta.session import work_path
+from segmenta.sources.tables import read_table, table_overwrite, table_scan
 
 SALES = "order_rows"
 
@@ -400,3 +401,20 @@ BOUGHT_TOGETHER_SQL = (
     "SELECT product_a, product_b, orders, orders / pa.n AS confidence_a_b, orders / pb.n AS confidence_b_a, "
     "orders * (SELECT count(DISTINCT order_id) FROM h) / (pa.n * pb.n) AS lift "
     "FROM j JOIN p pa ON product_a = pa.product_id JOIN p pb ON product_b = pb.product_id")
+
+
+def clean_sales_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the sales lines in their latest version as a table, replacing it whole, and read it back."""
+    table = work_path(spark, "clean-sales") + "/sales_lines"
+    table_overwrite(reports.current_lines(sales_rows(spark, folder)), table)
+    return table_scan(spark, table)
+
+
+LINE_COLUMNS = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name",
+                "segment", "country", "city", "state", "postal_code", "region", "product_id", "category",
+                "sub_category", "product_name", "sales", "quantity", "discount", "profit", "source_file", "loaded_at"]
+_TYPED = {"order_date": "order_ts", "ship_date": "ship_ts", "sales": "amount AS sales"}
+CLEAN_SALES_SQL = (
+    f"WITH typed AS ({TYPED_ROWS}) SELECT {', '.join(_TYPED.get(c, c) for c in LINE_COLUMNS)} FROM typed "
+    "QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC, "
+    f"{', '.join(f'typed.{c} DESC NULLS LAST' for c in LINE_COLUMNS)}) = 1")

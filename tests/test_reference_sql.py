@@ -26,9 +26,10 @@ PAIRS = [
     (J.scaled_rfm_row_weighted, J.ZSCORE_ROW_WEIGHTED_SQL),
     (J.monthly_retention, J.COHORT_RETENTION_SQL),
     (J.products_bought_together, J.BOUGHT_TOGETHER_SQL),
+    (J.clean_sales_table, J.CLEAN_SALES_SQL),
     (J.customer_rfm_scores, J.RFM_SCORES_SQL),
 ]
-ODD_PAIRS = PAIRS[:8] + PAIRS[-3:]
+ODD_PAIRS = PAIRS[:8] + PAIRS[-4:]
 
 
 def _norm(v):
