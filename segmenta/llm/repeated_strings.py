@@ -8,6 +8,9 @@ aggregation.  Fragments that share an anchor but differ are sorted together with
 a difference cover modulo 3: triples at positions 1 and 2 (mod 3) are sorted and
 named, the names of triples of names follow until they span 81 bytes, the
 remaining suffixes are merged through them, and adjacent prefixes are compared.
+An anchor with more than ``CROWD`` different fragments, such as a common phrase in
+ever new surroundings, would overload one task; its strings are told apart by
+their own hashes in an aggregation instead, with the same result.
 """
 from __future__ import annotations
 
@@ -24,6 +27,7 @@ from segmenta.llm.staging import staged
 
 LENGTH, GRAM = 100, 40
 SORT_BYTES = 1 << 20  # fragments that are sorted together; those of one anchor always are
+CROWD = 1 << 12  # different fragments of one anchor that one task sorts
 _CODES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -132,14 +136,25 @@ def _sorted_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted fragments of each document."""
+    """The bytes of the wanted fragments of each document; of crowded anchors, the hash of every string."""
+    names = ["anchor", "doc_id", "start", "starts", "content", "string"]
     for batch in batches:
         data, offsets = textops.text_buffer(batch.column("text"))
         for d, (doc_id, wanted) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("wanted").to_pylist())):
             own = data[offsets[d]:offsets[d + 1]]
-            rows = [(w["anchor"], doc_id, w["start"], w["starts"], own[w["start"]:w["start"] + w["starts"] + LENGTH - 1].tobytes()) for w in wanted]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                                             names=["anchor", "doc_id", "start", "starts", "content"])
+            rows = [(w["anchor"], doc_id, w["start"], w["starts"], own[w["start"]:w["start"] + w["starts"] + LENGTH - 1].tobytes(), None)
+                    for w in wanted if not w["crowded"]]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64()))], names=names)
+            crowded = [w for w in wanted if w["crowded"]]
+            if crowded:
+                at = np.concatenate([np.arange(w["start"], w["start"] + w["starts"]) for w in crowded])
+                anchor = np.repeat([w["anchor"] for w in crowded], [w["starts"] for w in crowded])
+                strings = textops.range_hashes(_CODES[own], at, at + LENGTH).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor, pa.int64()), pa.array(np.full(len(at), doc_id), pa.int64()), pa.array(at), pa.array(np.ones(len(at), np.int32)),
+                     pa.nulls(len(at), pa.binary()), pa.array(strings)], names=names)
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,12 +195,19 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     copies = (shared.join(kinds.where("n > 1").select("anchor", "fragment", "first"), ["anchor", "fragment"])
               .where("doc_id <> first.doc_id or start <> first.start")
               .select("doc_id", F.col("start").alias("low"), (F.col("start") + F.col("starts") - 1).alias("high")))
-    several = staged(kinds.groupBy("anchor").count().where("count > 1").select("anchor"), "variant-anchors")
+    several = staged(kinds.groupBy("anchor").count().where("count > 1")
+                     .select("anchor", (F.col("count") > CROWD).alias("crowded")), "variant-anchors")
     wanted = staged(kinds.join(several, "anchor").groupBy(F.col("first.doc_id").alias("doc_id"))
-                    .agg(F.collect_list(F.struct("anchor", "first.start", "first.starts")).alias("wanted")), "wanted-fragments")
-    variants = (docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "wanted")
-                .mapInArrow(_contents, "anchor bigint, doc_id bigint, start bigint, starts int, content binary")
-                .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_fragments, "doc_id bigint, low bigint, high bigint"))
-    found = staged(copies.unionByName(variants).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("found")), "repeated-starts")
+                    .agg(F.collect_list(F.struct("anchor", "first.start", "first.starts", "crowded")).alias("wanted")), "wanted-fragments")
+    pieces = staged(docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "wanted")
+                    .mapInArrow(_contents, "anchor bigint, doc_id bigint, start bigint, starts int, content binary, string bigint"), "variants")
+    variants = (pieces.where("string is null").drop("string").repartition("anchor").sortWithinPartitions("anchor")
+                .mapInArrow(_sorted_fragments, "doc_id bigint, low bigint, high bigint"))
+    crowd = pieces.where("string is not null").select("anchor", "string", "doc_id", "start")
+    oldest = staged(crowd.groupBy("anchor", "string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+                    .where("n > 1").drop("n"), "crowded-strings")
+    later = (crowd.join(oldest, ["anchor", "string"]).where("doc_id <> first.doc_id or start <> first.start")
+             .select("doc_id", F.col("start").alias("low"), F.col("start").alias("high")))
+    found = staged(copies.unionByName(variants).unionByName(later).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("found")), "repeated-starts")
     return docs.join(found.hint("merge"), "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
         _removed, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")

@@ -1,6 +1,9 @@
 import hashlib
 import random
 
+import pytest
+
+from segmenta.llm import repeated_strings
 from segmenta.llm.repeated_strings import LENGTH, without_repeated_strings
 
 
@@ -20,7 +23,9 @@ def _expected(docs):
     return out
 
 
-def test_equals_plain_python(spark):
+@pytest.mark.parametrize("crowd", [repeated_strings.CROWD, 3, 1])
+def test_equals_plain_python(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_strings, "CROWD", crowd)
     rng = random.Random(7)
     make = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
     shared = [make(n) for n in (98, 99, 100, 101, 102, 150, 300, 1000)]
