@@ -27,6 +27,7 @@ from segmenta.llm.staging import staged
 
 LENGTH, GRAM = 100, 40
 SORT_BYTES = 1 << 20  # fragments that are sorted together; those of one anchor always are
+FREQUENT = 16  # occurrences in one chunk of text from which a task remembers an anchor
 CROWD = 1 << 12  # different fragments of one anchor that one task sorts
 _CODES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -43,7 +44,23 @@ def _anchors(hashes: np.ndarray) -> np.ndarray:
     return ((np.minimum(low[:-rest], low[rest:]) if rest else low) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
+def _spare(anchors: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which occurrences are not needed to tell that their anchor repeats, and the frequent anchors so far.
+
+    Two occurrences tell it; of anchors found frequent before, two were passed on then.
+    """
+    order = np.argsort(anchors, kind="stable")
+    ranked = anchors[order]
+    first = np.flatnonzero(np.concatenate([[True], np.diff(ranked) != 0])) if len(anchors) else order
+    counts = np.diff(np.append(first, len(anchors)))
+    rank = np.empty(len(anchors), np.int64)
+    rank[order] = np.arange(len(anchors)) - np.repeat(first, counts)
+    return (rank > 1) | np.isin(anchors, frequent), np.union1d(frequent, ranked[first[counts >= FREQUENT]])
+
+
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every fragment; ``salt`` is 0 for those that must meet the others of their anchor to be counted."""
+    frequent = np.zeros(0, np.uint64)
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
         for first, data, offsets in textops.chunks(batch.column("text")):
@@ -60,11 +77,13 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stop = np.append(start[1:], len(anchor))
             start, stop = start[inside[start]], stop[inside[start]]
             place = textops.mix((anchor[start] - start).astype(np.uint64))
+            spare, frequent = _spare(grams[anchor[start]], frequent)
+            salt = np.where(spare, textops.mix(start.astype(np.uint64) + textops.mix(ids[first + text[start]].astype(np.uint64))) >> np.uint64(34) | np.uint64(1), np.uint64(0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[anchor[start]].view(np.int64)),
+                [pa.array(grams[anchor[start]].view(np.int64)), pa.array(salt.astype(np.int32)),
                  pa.array((textops.range_hashes(codes, start, stop + LENGTH - 1) ^ place).view(np.int64)),
                  pa.array(ids[first + text[start]]), pa.array(start - offsets[text[start]]), pa.array((stop - start).astype(np.int32))],
-                names=["anchor", "fragment", "doc_id", "start", "starts"])
+                names=["anchor", "salt", "fragment", "doc_id", "start", "starts"])
 
 
 def _names(*columns: np.ndarray) -> np.ndarray:
@@ -188,9 +207,9 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     not null for a row to take part; others are returned as they are.
     """
     docs = docs.select("doc_id", "text")
-    group = Window.partitionBy("anchor")
-    shared = staged(docs.where("doc_id is not null").mapInArrow(_fragments, "anchor bigint, fragment bigint, doc_id bigint, start bigint, starts int")
-                    .withColumn("n", F.count(F.lit(1)).over(group)).where("n > 1").drop("n"), "shared-anchors")
+    group = Window.partitionBy("anchor", "salt")
+    shared = staged(docs.where("doc_id is not null").mapInArrow(_fragments, "anchor bigint, salt int, fragment bigint, doc_id bigint, start bigint, starts int")
+                    .withColumn("n", F.count(F.lit(1)).over(group)).where("n > 1 or salt <> 0").drop("n", "salt"), "shared-anchors")
     kinds = staged(shared.groupBy("anchor", "fragment").agg(F.min(F.struct("doc_id", "start", "starts")).alias("first"), F.count(F.lit(1)).alias("n")), "fragments")
     copies = (shared.join(kinds.where("n > 1").select("anchor", "fragment", "first"), ["anchor", "fragment"])
               .where("doc_id <> first.doc_id or start <> first.start")

@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from segmenta.llm import repeated_strings
@@ -43,3 +44,12 @@ def test_equals_plain_python(spark, monkeypatch, crowd):
     assert {i: (got[i], want[i]) for i in want if got.get(i) != want[i]} == {}
     assert len(got) == len(want)
     assert without_repeated_strings(table.limit(0)).count() == 0
+
+
+def test_two_of_each_anchor_are_counted():
+    anchors = np.array([5, 7, 5, 5, 9, 5], np.uint64)
+    spare, frequent = repeated_strings._spare(anchors, np.array([9], np.uint64))
+    assert spare.tolist() == [False, False, False, True, True, True] and frequent.tolist() == [9]
+    many = np.full(repeated_strings.FREQUENT, 3, np.uint64)
+    assert repeated_strings._spare(many, frequent)[1].tolist() == [3, 9]
+    assert len(repeated_strings._spare(anchors[:0], frequent)[0]) == 0
