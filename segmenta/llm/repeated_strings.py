@@ -59,7 +59,7 @@ def _spare(anchors: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every fragment; ``salt`` is 0 for those that must meet the others of their anchor to be counted."""
+    """Every fragment, dealt by its anchor; spare ones are dealt by their place and name their anchor apart."""
     frequent = np.zeros(0, np.uint64)
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
@@ -78,25 +78,44 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, stop = start[inside[start]], stop[inside[start]]
             place = textops.mix((anchor[start] - start).astype(np.uint64))
             spare, frequent = _spare(grams[anchor[start]], frequent)
-            salt = np.where(spare, textops.mix(start.astype(np.uint64) + textops.mix(ids[first + text[start]].astype(np.uint64))) >> np.uint64(34) | np.uint64(1), np.uint64(0))
+            own = grams[anchor[start]].view(np.int64)
+            apart = textops.mix(start.astype(np.uint64) + textops.mix(ids[first + text[start]].astype(np.uint64))).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[anchor[start]].view(np.int64)), pa.array(salt.astype(np.int32)),
+                [pa.array(np.where(spare, apart, own)), pa.array(own, mask=~spare),
                  pa.array((textops.range_hashes(codes, start, stop + LENGTH - 1) ^ place).view(np.int64)),
                  pa.array(ids[first + text[start]]), pa.array(start - offsets[text[start]]), pa.array((stop - start).astype(np.int32))],
-                names=["anchor", "salt", "fragment", "doc_id", "start", "starts"])
+                names=["dealt", "spare", "fragment", "doc_id", "start", "starts"])
 
 
-def _names(*columns: np.ndarray) -> np.ndarray:
-    """Ranks of the rows of these columns in sorted order; equal rows share one."""
-    order = np.lexsort(columns[::-1])
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """Place of each value among the distinct ones in sorted order."""
+    order = np.argsort(values)
     new = np.zeros(len(order), np.int64)
-    for column in columns:
-        new[1:] |= np.diff(column[order]) != 0
+    new[1:] = np.diff(values[order]) != 0
     ranks = np.empty(len(order), np.int64)
     ranks[order] = np.cumsum(new)
     return ranks
 
 
+def _names(*columns: np.ndarray) -> np.ndarray:
+    """Ranks of the rows of these columns in sorted order; equal rows share one.
+
+    Columns are packed into one integer, which sorts several times faster than
+    a list of columns; where they would not fit, ranks take their place.
+    """
+    if not len(columns[0]):
+        return np.zeros(0, np.int64)
+    packed, size = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns:
+        low, span = int(column.min()), int(column.max()) - int(column.min()) + 1
+        if span > 1 << 31:
+            column, low, span = _ranks(column), 0, len(column)
+        if size * span > 1 << 62:
+            packed, size = _ranks(packed), len(packed)
+        packed, size = packed * span + (column - low), size * span
+    return _ranks(packed)
+
+
 def repeats(data: np.ndarray, starts: np.ndarray, age: np.ndarray) -> np.ndarray:
     """True for each start whose next ``LENGTH`` bytes also begin at a start of smaller ``age``."""
     text = np.concatenate([data.astype(np.int64) + 1, np.zeros(3 * LENGTH, np.int64)])
@@ -106,15 +125,15 @@ def repeats(data: np.ndarray, starts: np.ndarray, age: np.ndarray) -> np.ndarray
     name[cover] = _names(text[cover], text[cover + 1], text[cover + 2])
     for width in (3, 9, 27):  # names of triples of names: 9, 27, then 81 bytes
         name[cover] = _names(name[cover], name[cover + width], name[cover + 2 * width])
-    found = np.zeros(len(starts), bool)
+    found, age = np.zeros(len(starts), bool), _ranks(age)
     # Two starts meet in the list whose shift puts both on the cover; names overlap to span exactly LENGTH bytes.
     for classes, shift in (((1, 2), 0), ((0, 1), 1), ((0, 2), 2)):
         own = np.flatnonzero(np.isin(starts % 3, classes))
         at = starts[own]
         last = shift + (LENGTH - 81 - shift) // 3 * 3
         loose = [text[at + i] for i in (*range(shift), *range(last + 81, LENGTH))]
-        prefix = _names(*loose, name[at + shift], name[at + last]) if len(at) else at
-        order = np.lexsort((age[own], prefix))
+        prefix = _names(*loose, name[at + shift], name[at + last])
+        order = np.argsort(prefix * len(age) + age[own])
         same = np.diff(prefix[order]) == 0
         found[own[order[1:][same]]] = True
     return found
@@ -207,9 +226,10 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     not null for a row to take part; others are returned as they are.
     """
     docs = docs.select("doc_id", "text")
-    group = Window.partitionBy("anchor", "salt")
-    shared = staged(docs.where("doc_id is not null").mapInArrow(_fragments, "anchor bigint, salt int, fragment bigint, doc_id bigint, start bigint, starts int")
-                    .withColumn("n", F.count(F.lit(1)).over(group)).where("n > 1 or salt <> 0").drop("n", "salt"), "shared-anchors")
+    count = F.count(F.lit(1)).over(Window.partitionBy("dealt"))
+    shared = staged(docs.where("doc_id is not null").mapInArrow(_fragments, "dealt bigint, spare bigint, fragment bigint, doc_id bigint, start bigint, starts int")
+                    .withColumn("n", count).where("n > 1 or spare is not null")
+                    .select(F.coalesce("spare", "dealt").alias("anchor"), "fragment", "doc_id", "start", "starts"), "shared-anchors")
     kinds = staged(shared.groupBy("anchor", "fragment").agg(F.min(F.struct("doc_id", "start", "starts")).alias("first"), F.count(F.lit(1)).alias("n")), "fragments")
     copies = (shared.join(kinds.where("n > 1").select("anchor", "fragment", "first"), ["anchor", "fragment"])
               .where("doc_id <> first.doc_id or start <> first.start")

@@ -53,3 +53,11 @@ def test_two_of_each_anchor_are_counted():
     many = np.full(repeated_strings.FREQUENT, 3, np.uint64)
     assert repeated_strings._spare(many, frequent)[1].tolist() == [3, 9]
     assert len(repeated_strings._spare(anchors[:0], frequent)[0]) == 0
+
+
+def test_names_are_ranks_of_rows():
+    rng = np.random.default_rng(1)
+    columns = [rng.integers(0, 3, 500), rng.choice([-(1 << 63), -1, 0, (1 << 63) - 1], 500), *rng.integers(0, 1 << 30, (3, 5))[:, rng.integers(0, 5, 500)]]
+    rows = list(zip(*(c.tolist() for c in columns)))
+    place = {row: i for i, row in enumerate(sorted(set(rows)))}
+    assert repeated_strings._names(*columns).tolist() == [place[row] for row in rows]
