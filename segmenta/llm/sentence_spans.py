@@ -3,8 +3,10 @@
 Every run of ``RUN`` sentences is hashed and looked up among all documents.  The
 first occurrence (smallest doc_id, then position) stays; sentences covered by
 any later one go.  A sentence ends at ``.``, ``!``, ``?`` or a line break.  One
-of more than ``LONGEST`` words is cut at its commas and colons, then every
-``LONGEST`` words, so that a long sentence is a run of its own.
+of more than ``LONGEST`` words is cut after every word whose hash is the lowest
+among its neighbours.  So a long sentence is a run of its own, and equal
+passages are cut alike wherever in a sentence they start.  Where one or a few
+words repeat over and over, no hash is the lowest, and each word is a piece.
 """
 from __future__ import annotations
 
@@ -20,10 +22,11 @@ from segmenta.llm.staging import staged
 
 RUN = 3
 LONGEST = 16
+NEAR = 4  # least words between two cuts in a long sentence, so that three pieces have LEAST_WORDS
 LEAST_WORDS = 12  # runs of very short sentences ("No. Yes. Oh.") recur by chance
 
 _marks = lambda text: np.isin(np.arange(256), list(text.encode()))
-_STOPS, _CLAUSES, _CLOSERS = _marks(".!?"), _marks(",;:"), _marks("\"')]}")
+_STOPS, _CLOSERS = _marks(".!?"), _marks("\"')]}")
 
 
 def _cut(ends: np.ndarray) -> np.ndarray:
@@ -31,6 +34,20 @@ def _cut(ends: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(ends)[:-1]]).astype(np.int64) if len(ends) else np.zeros(0, np.int64)
 
 
+def _lows(hashes: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    """Words whose hash is the lowest among ``NEAR - 1`` words on either side, ``NEAR`` words or more from their piece's ends."""
+    low = np.ones(len(hashes), bool)
+    for j in range(1, NEAR + 1):
+        same = piece[j:] == piece[:-j]
+        low[-j:] = False
+        low[:-j] &= same
+        if j < NEAR:
+            low[:j] = False
+            low[:-j] &= hashes[:-j] <= hashes[j:]
+            low[j:] &= same & (hashes[j:] < hashes[:-j])
+    return low
+
+
 def sentences(data: np.ndarray, offsets: np.ndarray) -> textops.Words:
     """Sentences in the form of ``textops.Words``: hashes, byte ranges, and bounds of each text's."""
     words = textops.words_of(data, offsets)
@@ -44,10 +61,9 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> textops.Words:
     ends = _STOPS[final] | (breaks[np.append(words.starts[1:], len(data))] > breaks[words.ends])
     ends[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
     piece = _cut(ends)
-    ends |= _CLAUSES[final] & (np.bincount(piece)[piece] > LONGEST)
+    ends |= _lows(words.hashes, piece) & (np.bincount(piece)[piece] > LONGEST)
     piece = _cut(ends)
-    first = np.flatnonzero(np.concatenate([[True], np.diff(piece) > 0]))
-    ends |= (np.arange(n) - first[piece]) % LONGEST == LONGEST - 1
+    ends |= np.bincount(piece)[piece] > 4 * LONGEST
     stop = np.flatnonzero(ends) + 1
     start = np.concatenate([[0], stop[:-1]])
     return textops.Words(textops.range_hashes(words.hashes, start, stop), words.starts[start], words.ends[stop - 1],

@@ -45,3 +45,16 @@ def test_one_long_sentence_is_found_and_clean_text_stays(spark):
     passage = " ".join(f"word{i}{',' if i % 9 == 0 else ''}" for i in range(60)) + "."
     docs = spark.createDataFrame([(1, f"First own words.\n{passage}\nMore."), (2, "Nothing here repeats. " * 1), (3, f"Another start!\n{passage}\nOther end."), (None, passage)], "doc_id bigint, text string")
     assert [(r.doc_id, r.source_ids, r.text) for r in without_repeated_spans(docs).collect()] == [(3, [1], "Another start!\nOther end.")]
+
+
+def test_passages_inside_long_sentences_are_found_wherever_they_start(spark):
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randint(0, 10**6)}" for _ in range(n)]
+    shared = [words(60) for _ in range(40)]
+    docs = [(k * 100 + i, " ".join(words(20 + i * k) + passage + words(30))) for k in (1, 2) for i, passage in enumerate(shared)]
+    got = {r.doc_id: r for r in without_repeated_spans(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()}
+    assert {i: r.source_ids for i, r in got.items()} == {200 + i: [100 + i] for i in range(40)}
+    texts = dict(docs)
+    for i, r in got.items():
+        left = set(r.text.split())
+        assert set(texts[i].split()) - left <= set(shared[i - 200]) and len(left & set(shared[i - 200])) < 40
