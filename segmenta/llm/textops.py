@@ -88,6 +88,11 @@ class Words:
     bounds: np.ndarray
 
 
+def folded_codes(data: np.ndarray) -> np.ndarray:
+    """A code for each byte, the same for A-Z as for a-z."""
+    return _FOLDED_CODES[data]
+
+
 def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True, gaps: np.ndarray = SPACES) -> Words:
     """Runs of bytes outside ``gaps`` (white space: U+0020, U+0009 to U+000D); ``fold_case`` lower-cases A-Z."""
     inked = ~gaps[data]

@@ -9,23 +9,28 @@ def _pieces(text):
     return [p for p in re.findall(r"[^.!?\n]*[.!?\n]\s*|[^.!?\n]+$", text) if p.strip()]
 
 
+def _long_enough(run, of):
+    return len(run) >= min(3, of) and len(" ".join(run).split()) >= LEAST_WORDS
+
+
 def _expected(docs):
     seen, out = {}, {}
     for doc_id, text in sorted(docs.items()):
         pieces = _pieces(text or "")
+        plain = [" ".join(re.sub("[A-Z]", lambda m: m[0].lower(), p).split()) for p in pieces]
+        n = len(pieces)
+        ahead = {(i, next((j for j in range(i + 1, n + 1) if _long_enough(plain[i:j], n)), None)) for i in range(n)}
+        behind = {(next((i for i in range(j - 1, -1, -1) if _long_enough(plain[i:j], n)), None), j) for j in range(1, n + 1)}
         gone, sources = set(), set()
-        for i in range(max(1, len(pieces) - 2) if pieces else 0):
-            run = pieces[i:i + 3]
-            key = tuple(" ".join(re.sub("[A-Z]", lambda m: m[0].lower(), p).split()) for p in run)
-            if len(" ".join(key).split()) < LEAST_WORDS:
-                continue
+        for i, j in sorted(run for run in ahead | behind if None not in run):
+            key = tuple(plain[i:j])
             if key in seen:
-                gone |= set(range(i, i + len(run)))
+                gone |= set(range(i, j))
                 sources.add(seen[key])
             else:
                 seen[key] = doc_id
         if gone:
-            out[doc_id] = (sorted(sources), len(pieces), len(gone), "".join(p for i, p in enumerate(pieces) if i not in gone))
+            out[doc_id] = (sorted(sources), n, len(gone), "".join(p for i, p in enumerate(pieces) if i not in gone))
     return out
 
 
@@ -58,3 +63,18 @@ def test_passages_inside_long_sentences_are_found_wherever_they_start(spark):
     for i, r in got.items():
         left = set(r.text.split())
         assert set(texts[i].split()) - left <= set(shared[i - 200]) and len(left & set(shared[i - 200])) < 40
+
+
+def test_short_lines_and_text_without_spaces_are_found(spark):
+    menu = "".join(f"{dish}\n" for dish in "Soup,Rice,Plain bread,Tea,Fish,Green salad,Cake,Beans,Milk,Old cheese,Eggs,Plums,Nuts".split(","))
+    rng = random.Random(9)
+    han = lambda n: "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(n))
+    speech, thai = han(70), "".join(chr(rng.randint(0x0E01, 0x0E2E)) for _ in range(70))
+    lines = "。".join(han(5) for _ in range(12)) + "。"
+    docs = [(1, f"Monday.\n{menu}Closed."), (2, f"Tuesday!\n{menu}Open."), (3, han(31) + speech + han(20)), (4, han(44) + speech + han(9)),
+            (5, f"x {thai}"), (6, f"{thai[:9]}{thai} y"), (7, f"{han(8)}。{lines}abc"), (8, f"{han(9)}！{lines}xyz"), (9, "No. Yes. Oh."), (10, "No. Yes. Oh.")]
+    got = {r.doc_id: r for r in without_repeated_spans(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()}
+    assert {i: r.source_ids for i, r in got.items()} == {2: [1], 4: [3], 6: [5], 8: [7]}
+    assert got[2].text == "Tuesday!\nOpen."
+    assert got[8].text == docs[7][1].replace(lines, "")
+    assert len(got[4].text) < 44 + 9 + 35 and len(got[6].text) < 9 + 2 + 35
