@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.llm import decontaminate, exact_dedup, language_id, near_dedup, packing
+from segmenta.llm import corpus_jobs, decontaminate, exact_dedup, language_id, near_dedup, packing, token_counts
 from segmenta.llm.staging import staged
 
 
@@ -43,8 +43,8 @@ def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def batched(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deal what is left into padded batches."""
-    return packing.packed(docs)
+    """Deal what is left into padded batches, measured in tokens of the model to be trained."""
+    return packing.packed(token_counts.token_lengths(docs, corpus_jobs.tokenizer_path()), F.col("n_tokens"))
 
 
 STAGES = [

@@ -17,6 +17,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_path() -> str:
+    """The tokenizer of the model to be trained."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with sentences that an earlier document already holds, and what is left of them."""
     return sentence_spans.without_repeated_spans(_table(spark, folder, "documents"))
@@ -50,8 +55,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document dealt into padded batches of sequences of similar length."""
-    return packing.packed(_table(spark, folder, "documents"))
+    """Every document dealt into padded batches of sequences with similar numbers of tokens."""
+    return packing.packed(token_counts.token_lengths(_table(spark, folder, "documents"), tokenizer_path()), F.col("n_tokens"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +71,5 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed the context of the model to be trained."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    counted = token_counts.count_tokens(_table(spark, folder, "documents"), model, work_path(spark, "token-cache"))
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_path(), work_path(spark, "token-cache"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

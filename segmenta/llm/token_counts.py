@@ -38,6 +38,30 @@ def _content() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def _tokenizer(path: str) -> tuple[str, bytes]:
+    """The library that reads the tokenizer file at ``path``, and the file's bytes."""
+    with open(path, "rb") as file:
+        return "sentencepiece" if path.endswith(".model") else "tokenizers", file.read()
+
+
+def _counts(count, column: pa.Array) -> pa.Array:
+    """Tokens of each text of ``column``."""
+    return pa.array([n for at in range(0, len(column), SLICE_TEXTS) for n in count(column[at:at + SLICE_TEXTS].to_pylist())], pa.int64())
+
+
+def token_lengths(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``doc_id, n_tokens`` for every row of ``docs``, as ``count_tokens`` gives them, without a cache or a shuffle."""
+    kind, model = _tokenizer(tokenizer_path)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = _counter(kind, shared.value)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _counts(count, batch.column("text"))], names=["doc_id", "n_tokens"])
+
+    return docs.select("doc_id", _content().alias("text")).mapInArrow(measure, "doc_id bigint, n_tokens bigint")
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` for every row of ``docs`` (doc_id, text).
 
@@ -48,9 +72,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     and empty texts have 0 bytes; repeated rows are each returned.
     """
     spark = docs.sparkSession
-    with open(tokenizer_path, "rb") as file:
-        model = file.read()
-    kind = "sentencepiece" if tokenizer_path.endswith(".model") else "tokenizers"
+    kind, model = _tokenizer(tokenizer_path)
     name = f"{hashlib.sha256(model).hexdigest()}-{kind}-{version(kind)}"
     spark.createDataFrame([], CACHE).write.mode("append").parquet(cache_path)
 
@@ -73,9 +95,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count = _counter(kind, shared.value)
             for batch in batches:
-                column = batch.column("text")
-                found = [n for at in range(0, len(column), SLICE_TEXTS) for n in count(column[at:at + SLICE_TEXTS].to_pylist())]
-                yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(found, pa.int64())], names=["digest", "n_tokens"])
+                yield pa.RecordBatch.from_arrays([batch.column("digest"), _counts(count, batch.column("text"))], names=["digest", "n_tokens"])
 
         new = chosen.select("digest", "text").mapInArrow(encode, "digest binary, n_tokens bigint").dropDuplicates(["digest"])
         new.select(F.lit(name).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache_path)

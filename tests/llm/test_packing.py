@@ -1,9 +1,13 @@
 import itertools
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 
+import corpus_pipeline
+from segmenta.llm import corpus_jobs
 from segmenta.llm.packing import bucket_boundaries, packed
 
 
@@ -40,3 +44,16 @@ def test_batches_hold_every_token_once(spark):
     assert packed(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
         packed(docs, max_tokens=10, batch_tokens=5)
+
+
+def test_jobs_measure_sequences_in_tokens(spark, scratch):
+    texts = [None, "", "unbelievably antidisestablishmentarian " * 900, "0123456789" * 700, "short text"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    for result in (corpus_jobs.packed_batches(spark, scratch), corpus_pipeline.batched(spark, docs, scratch)):
+        total = Counter()
+        for r in result.collect():
+            total[r.doc_id] += r.n_tokens
+            assert r.n_tokens <= 2048
+        assert [total[i] for i in range(len(texts))] == [len(model.encode(t or "")) for t in texts]
