@@ -19,8 +19,10 @@ def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language of the labelled ones can be told."""
+    """Drop documents in which no language of the labelled ones can be told; without any labels, those without letters."""
     model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     others = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in ("doc_id", "text")])
     texts = docs.select("doc_id", "text", F.struct("text", others.alias("others")).alias("row"))
     told = language_id.identify(texts, model, carry="row").where(F.col("lang_pred") != language_id.UNKNOWN)

@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from segmenta.llm import language_id
 
 
@@ -46,3 +47,10 @@ def test_no_labels_and_no_rows(spark):
     none = language_id.fit(spark.createDataFrame([], "text string, lang string"))
     assert [r.lang_pred for r in language_id.identify(docs, none).collect()] == ["und"]
     assert language_id.identify(docs.limit(0), none).count() == 0
+
+
+def test_pipeline_keeps_unlabelled_documents_with_letters(spark):
+    texts = ["Plain words.", "été", "水", None, "", "12 + 3 = 15!"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.identified(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
