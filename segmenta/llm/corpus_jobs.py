@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.llm import decontaminate, exact_dedup, language_id, near_dedup, packing, repeated_strings, sentence_spans, token_counts, url_filter, warc
+from segmenta.llm import decontaminate, exact_dedup, language_id, near_dedup, packing, repeated_strings, sentence_spans, simhash_groups, token_counts, url_filter, warc
 from segmenta.session import work_path
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
@@ -42,6 +42,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicate_groups(_table(spark, folder, "documents"), width=4, percent=80)
 
 
+def close_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits."""
+    return simhash_groups.simhash_groups(_table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain most of a benchmark item, with the item."""
     return decontaminate.leaked_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
