@@ -317,55 +317,37 @@ def leaf_positions(tree: DataFrame) -> DataFrame:
             .select("node_id", F.coalesce("offset", F.lit(0)).cast("bigint").alias("position")))
 
 
-def cut_height(tree: DataFrame, n: int, k: int):
-    """Least merge height leaving at most k clusters (None: no merge needed)."""
-    if n <= k:
-        return None
-    target = 2 * n - k - 1  # node id of the (n - k)-th merge in height order
-    row = tree.where(F.col("node_id") == F.lit(target)).select("height").first()
-    return row["height"] if row else None
-
-
-def flat_clusters(tree: DataFrame, key: str, k: int, name: str = "cluster",
-                  positions: DataFrame | None = None) -> DataFrame:
-    """Cut into at most k clusters, numbered 1.. by smallest member key.
-
-    The top clusters are the kept nodes directly under removed merges (at
-    most k of them); each covers a contiguous range of dendrogram
-    positions, so leaves are labelled by a range lookup.  Pass the tree's
-    ``leaf_positions`` as ``positions`` when cutting it several times.
+def flat_cuts(tree: DataFrame, key: str, cuts: dict[str, int], positions: DataFrame | None = None) -> DataFrame:
+    """Cut a tree at several heights at once: per leaf its key and one label column per name -> k.
+
+    Each cut leaves at most k clusters, numbered 1.. by smallest member key.  Its
+    clusters are the nodes directly under the removed merges, k at most, and each
+    covers a contiguous range of dendrogram positions; so all leaves are labelled by
+    range lookups in one pass.  Pass the tree's ``leaf_positions`` if they are known.
     """
-    leaves = tree.where(F.col("left_id").isNull())
-    n = leaves.count()
-    t = cut_height(tree, n, k)
-    if t is None:
-        ranked = with_dense_index(leaves.select("node_id"), ["node_id"], "_c")
-        return (leaves.join(ranked, "node_id")
-                .select(key, (F.col("_c") + 1).cast("int").alias(name)))
-    removed = tree.where(F.col("left_id").isNotNull() & (F.col("height") > F.lit(t)))
-    kept_tops = (removed.select(F.col("left_id").alias("node_id"))
-                 .unionByName(removed.select(F.col("right_id").alias("node_id")))
-                 .join(removed.select("node_id"), "node_id", "left_anti"))
-    if removed.limit(1).count() == 0:
-        kept_tops = tree.select("node_id").agg(F.max("node_id").alias("node_id"))
-    pos = leaf_positions(tree) if positions is None else positions
-    tops = (kept_tops.join(pos, "node_id").join(tree.select("node_id", "size"), "node_id")
-            .collect())
-    if len(tops) > k:
-        raise RuntimeError(f"cut produced {len(tops)} clusters for k={k}")
-    ranges = sorted((r["position"], r["position"] + r["size"], r["node_id"]) for r in tops)
-    label = None
-    for lo, hi, node in ranges:
-        cond = (F.col("position") >= F.lit(lo)) & (F.col("position") < F.lit(hi))
-        label = F.when(cond, F.lit(node)) if label is None else label.when(cond, F.lit(node))
-    labelled = leaves.join(pos, "node_id").select(key, "node_id", label.alias("_top"))
-    order = labelled.groupBy("_top").agg(F.min("node_id").alias("_first")).collect()
-    numbering = {r["_top"]: i + 1 for i, r in enumerate(sorted(order, key=lambda r: r["_first"]))}
-    expr = None
-    for top, number in numbering.items():
-        cond = F.col("_top") == F.lit(top)
-        expr = F.when(cond, F.lit(number)) if expr is None else expr.when(cond, F.lit(number))
-    return labelled.select(key, expr.cast("int").alias(name))
+    top = tree.where(F.col("left_id").isNotNull()).orderBy(F.desc("node_id")).limit(max(cuts.values())).collect()
+    root = top[0]["node_id"] if top else 0
+    clusters = {}
+    for name, k in cuts.items():
+        height = top[k - 1]["height"] if len(top) >= k else float("-inf")
+        removed = {m["node_id"]: m for m in top[:k - 1] if m["height"] > height}
+        clusters[name] = {c for m in removed.values() for c in (m["left_id"], m["right_id"])} - set(removed) if removed else {root}
+    placed = (leaf_positions(tree) if positions is None else positions).join(tree.select("node_id", "left_id", "size", key), "node_id")
+    wanted = sorted(set().union(*clusters.values()))
+    ranges = {r["node_id"]: (r["position"], r["position"] + r["size"]) for r in placed.where(F.col("node_id").isin(wanted)).collect()}
+    inside = {c: (F.col("position") >= lo) & (F.col("position") < hi) for c, (lo, hi) in ranges.items()}
+    leaves = placed.where(F.col("left_id").isNull())
+    firsts = leaves.agg(*[F.min(F.when(inside[c], F.col("node_id"))).alias(str(c)) for c in ranges]).first() if ranges else {}
+    labels = []
+    for name, nodes in clusters.items():
+        numbers = [F.when(inside[c], F.lit(i + 1)) for i, c in enumerate(sorted(nodes & set(ranges), key=lambda c: firsts[str(c)]))]
+        labels.append(F.coalesce(*numbers, F.lit(None)).cast("int").alias(name))
+    return leaves.select(key, *labels)
+
+
+def flat_clusters(tree: DataFrame, key: str, k: int, name: str = "cluster") -> DataFrame:
+    """Cut into at most k clusters, numbered 1.. by smallest member key."""
+    return flat_cuts(tree, key, {name: k})
 
 
 def top_merges(tree: DataFrame, p: int = 12) -> DataFrame:

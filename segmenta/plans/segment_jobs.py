@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
-from segmenta.operators import affinity, kmeans, silhouette, ward
+from segmenta.operators import affinity, affinity_blocks, kmeans, silhouette, ward
 from segmenta.operators.features import FEATURES, RFM, row_weighted_features, scale_rfm
 from segmenta.operators.profile import segment_profile, zscore_sample
 from segmenta.operators.rfm import attach_by_customer, rfm, rfm_assemble
@@ -298,13 +298,11 @@ def _final_setting(spark: SparkSession, folder: str) -> int:
 
 AP_REPORT = StructType([StructField("setting_id", IntegerType()), StructField("damping", DoubleType()),
                         StructField("preference", DoubleType()), StructField("clusters", IntegerType()),
-                        StructField("converged", BooleanType()), StructField("iterations", IntegerType()),
-                        StructField("levels", IntegerType())])
+                        StructField("converged", BooleanType()), StructField("iterations", IntegerType())])
 
 
 def _report_rows(settings, report):
-    return [(s, settings[s][0], settings[s][1], int(report[s]["clusters"]),
-             bool(report[s]["converged"]), int(report[s]["iterations"]), int(report[s]["levels"]))
+    return [(s, *settings[s], int(report[s]["clusters"]), bool(report[s]["converged"]), int(report[s]["iterations"]))
             for s in sorted(settings)]
 
 
@@ -316,46 +314,31 @@ def affinity_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def affinity_grid_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    """The grid with the exact silhouette of each setting; null where it has one cluster or did not settle."""
     settings = _settings(spark, folder)
     points = customer_points(spark, folder)
     labels, report = affinity.affinity_labels(points, KEY, FEATURES, settings)
-    coded = affinity.exemplar_codes(labels, KEY)
-    wide = coded.groupBy(KEY).pivot("setting", list(settings)).agg(F.first("cluster"))
-    table = points.join(wide, KEY)
-    names = [str(s) for s in settings]
-    usable = [n for n in names if 2 <= report[int(n)]["clusters"] <= table.count() - 1]
-    scores = silhouette.silhouettes(table, KEY, FEATURES, usable, check=False) if usable else {}
-    rows = []
-    for r in _report_rows(settings, report):
-        s = scores.get(str(r[0]), {}).get("silhouette")
-        rows.append(r + (s,))
-    schema = StructType(AP_REPORT.fields + [StructField("silhouette", DoubleType())])
-    return spark.createDataFrame(rows, schema)
+    wide = labels.groupBy(KEY).pivot("setting", list(settings)).agg(F.first("cluster"))
+    usable = [str(s) for s in settings if 2 <= report[s]["clusters"]]
+    scores = silhouette.silhouettes(points.join(wide, KEY), KEY, FEATURES, usable, check=False) if usable else {}
+    rows = [r + (scores.get(str(r[0]), {}).get("silhouette"),) for r in _report_rows(settings, report)]
+    return spark.createDataFrame(rows, StructType(AP_REPORT.fields + [StructField("silhouette", DoubleType())]))
 
 
-def _affinity_fit(spark, folder, points):
-    """Labels and report of the final setting, with its damping."""
-    settings = _settings(spark, folder)
-    damping, preference = settings[_final_setting(spark, folder)]
-    labels, report = affinity.affinity_labels(points, KEY, FEATURES, {1: (damping, preference)})
-    return affinity.exemplar_codes(labels, KEY), report[1], damping
+def _final_fit(spark: SparkSession, folder: str, points: DataFrame):
+    """Labels, report and setting of the final fit."""
+    final = _final_setting(spark, folder)
+    setting = _settings(spark, folder)[final]
+    labels, report = affinity.affinity_labels(points, KEY, FEATURES, {final: setting}, SEED)
+    return labels, report[final], setting
 
 
 def affinity_propagation(spark: SparkSession, folder: str) -> DataFrame:
     """Exemplar customers at the final setting: one row per customer with its exemplar."""
-    points = customer_points(spark, folder)
-    settings = _settings(spark, folder)
-    damping, preference = settings[_final_setting(spark, folder)]
-    labels, report = affinity.affinity_labels(points, KEY, FEATURES, {1: (damping, preference)})
-    coded = affinity.exemplar_codes(labels, KEY)
-    rep = report[1]
-    found = F.lit(rep["converged"])  # exemplars of a fit that did not settle are no segments
-    return coded.select(KEY, F.when(found, F.col("cluster")).alias("cluster"),
-                        F.when(found, F.col("exemplar")).alias("exemplar"), F.lit(damping).alias("damping"),
-                        F.lit(preference).alias("preference"),
-                        F.lit(rep["clusters"] if rep["converged"] else 0).cast("int").alias("clusters"),
-                        F.lit(rep["converged"]).alias("converged"),
-                        F.lit(rep["iterations"]).cast("int").alias("iterations"))
+    labels, report, (damping, preference) = _final_fit(spark, folder, customer_points(spark, folder))
+    return labels.select(KEY, "cluster", "exemplar", F.lit(damping).alias("damping"), F.lit(preference).alias("preference"),
+                         F.lit(report["clusters"]).cast("int").alias("clusters"), F.lit(report["converged"]).alias("converged"),
+                         F.lit(report["iterations"]).cast("int").alias("iterations"))
 
 
 def affinity_hierarchical(spark: SparkSession, folder: str, block_size: int = 250,
@@ -363,31 +346,27 @@ def affinity_hierarchical(spark: SparkSession, folder: str, block_size: int = 25
     """Hierarchical AP: exact AP inside blocks, weighted AP over their exemplars,
     then every customer takes its nearest final exemplar."""
     points = customer_points(spark, folder)
-    settings = _settings(spark, folder)
-    preference = settings[_final_setting(spark, folder)][1]
-    labels, report = affinity.affinity_labels(points, KEY, FEATURES, {1: (damping, preference)},
-                                              block_size=block_size)
+    preference = _settings(spark, folder)[_final_setting(spark, folder)][1]
+    labels, report = affinity_blocks.affinity_labels(points, KEY, FEATURES, {1: (damping, preference)},
+                                                     block_size=block_size)
     rep = report[1]
-    return affinity.exemplar_codes(labels, KEY).select(
+    return affinity_blocks.exemplar_codes(labels, KEY).select(
         KEY, "cluster", "exemplar", F.lit(rep["clusters"]).cast("int").alias("clusters"),
         F.lit(rep["levels"]).cast("int").alias("levels"),
         F.lit(rep["converged"]).alias("converged"))
 
 
 def gold_affinity(spark: SparkSession, folder: str) -> DataFrame:
-    """Grid report, then the fixed final setting: every sales row with unscaled RFM
-    and segment, exported as CSV.  A fit that does not converge gives no segments."""
+    """Grid report, and the segments of its fixed final setting: every sales row with
+    unscaled RFM and segment, exported as CSV."""
     bronze, silver, points = _points_from_tables(spark, folder)
-    settings = _settings(spark, folder)
-    _, grid = affinity.affinity_labels(points, KEY, FEATURES, settings)
-    grid_path = work_path(spark, "affinity_grid") + "/grid"
-    spark.createDataFrame(_report_rows(settings, grid), AP_REPORT).write.parquet(grid_path)
-    coded, rep, damping = _affinity_fit(spark, folder, points)
-    found = F.when(F.lit(bool(rep["converged"])), F.col("cluster")).alias("cluster")
-    segments = silver.join(coded.select(KEY, found), KEY, "left")
+    settings, final = _settings(spark, folder), _final_setting(spark, folder)
+    labels, grid = affinity.affinity_labels(points, KEY, FEATURES, settings, SEED)
+    spark.createDataFrame(_report_rows(settings, grid), AP_REPORT).write.parquet(work_path(spark, "affinity_grid") + "/grid")
+    segments = silver.join(labels.where(F.col("setting") == final).select(KEY, "cluster"), KEY, "left")
     exported = _export(spark, attach_by_customer(bronze, segments), "gold_affinity")
-    return exported.withColumn("damping_used", F.lit(damping)) \
-        .withColumn("converged", F.lit(bool(rep["converged"])))
+    return exported.withColumn("damping_used", F.lit(settings[final][0])) \
+        .withColumn("converged", F.lit(bool(grid[final]["converged"])))
 
 
 # ---------------------------------------------------------------- comparison
@@ -402,11 +381,9 @@ def compare_algorithms(spark: SparkSession, folder: str) -> DataFrame:
     table = points.select(KEY, *FEATURES,
                           *[kmeans.nearest(FEATURES, km[k]).alias(f"kmeans_{k}") for k in ks],
                           *[kmeans.nearest(FEATURES, mb[k]).alias(f"minibatch_{k}") for k in ks])
-    positions = cut_lineage(ward.leaf_positions(tree))
-    for k in ks:
-        table = table.join(ward.flat_clusters(tree, KEY, k, f"ward_{k}", positions), KEY)
-    coded, rep, _ = _affinity_fit(spark, folder, points)
-    table = cut_lineage(table.join(coded.select(KEY, F.col("cluster").alias("affinity")), KEY, "left"))
+    cuts = ward.flat_cuts(tree, KEY, {f"ward_{k}": k for k in ks}, cut_lineage(ward.leaf_positions(tree)))
+    labels, rep, _ = _final_fit(spark, folder, points)
+    table = table.join(cuts, KEY).join(labels.select(KEY, F.col("cluster").alias("affinity")), KEY, "left")
     names = [f"{a}_{k}" for a in ("kmeans", "minibatch", "ward") for k in ks] + ["affinity"]
     scores = silhouette.silhouettes(table, KEY, FEATURES, names, check=False)
     rows = []

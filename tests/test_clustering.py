@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from segmenta.operators import affinity, kmeans, silhouette, ward
+from segmenta.operators import affinity, affinity_blocks, kmeans, silhouette, ward
 from segmenta.operators.features import FEATURES
 
 COLS = ["x", "y", "z"]
@@ -171,10 +171,26 @@ def test_affinity_finds_separated_groups(spark):
     assert out.exemplar.notna().all() and len(out) == len(pdf)
 
 
+def test_affinity_is_the_same_in_one_task_and_in_several(spark):
+    df = spark.createDataFrame(blobs(per=12))
+    alone, _ = affinity.affinity_labels(df, "customer_id", COLS, {3: (0.5, -20.0)})
+    shared, report = affinity.affinity_labels(df, "customer_id", COLS, {3: (0.5, -20.0)}, most_cells=48 * 48 // 2)
+    assert report[3]["converged"] and sorted(alone.collect()) == sorted(shared.collect())
+    with pytest.raises(ValueError, match="tasks at once"):
+        affinity.affinity_labels(df, "customer_id", COLS, {3: (0.5, -20.0)}, most_cells=100)
+
+
+def test_affinity_of_few_or_equal_points(spark):
+    same = spark.createDataFrame([(f"c{i}", 1.0) for i in range(6)], "customer_id string, x double")
+    for n, clusters in ((0, 0), (1, 1), (2, 1), (6, 1)):
+        labels, report = affinity.affinity_labels(same.where(f"customer_id < 'c{n}'"), "customer_id", ["x"], {1: (0.5, -50.0)})
+        assert report[1]["clusters"] == clusters and labels.where("exemplar is not null").count() == n
+
+
 def test_affinity_in_blocks_assigns_every_point(spark):
     pdf = blobs(per=40)
     df = spark.createDataFrame(pdf)
-    labels, report = affinity.affinity_labels(df, "customer_id", COLS, {1: (0.7, -50.0)}, block_size=50)
+    labels, report = affinity_blocks.affinity_labels(df, "customer_id", COLS, {1: (0.7, -50.0)}, block_size=50)
     out = labels.toPandas()
     assert report[1]["levels"] >= 2
     assert len(out) == len(pdf) and out.exemplar.notna().all()
