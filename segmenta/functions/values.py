@@ -28,9 +28,10 @@ MICROS_PER_DAY = 86_400_000_000
 
 # Money is summed as decimals so totals do not depend on partitioning: amounts
 # below the first limit keep 18 decimals, those below the second 7, which is all
-# that a double of that size has.  Beyond it amounts are summed as doubles.
-MONEY_LIMITS = (1e9, 1e26)
-MONEY_TYPES = ("decimal(27,18)", "decimal(33,7)")
+# that a double of that size has.  Larger ones are summed as doubles.  Each type leaves
+# ten digits for the sum, enough for ten billion of the largest amounts.
+MONEY_LIMITS = (1e9, 1e20)
+MONEY_TYPES = ("decimal(27,18)", "decimal(28,7)")
 
 
 def _col(c) -> Column:
@@ -45,17 +46,26 @@ def sales_amount(c) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
-def money_total(c) -> Column:
-    """Aggregate: the sum of all non-null double amounts, 0 when there are none."""
+def money_parts(c) -> list[Column]:
+    """Aggregates: the sums of small, large and huge double amounts, null where there are none."""
     c = _col(c)
     size, (small, large) = F.abs(c), MONEY_LIMITS
-    parts = [F.sum(F.when(size < small, c).cast(MONEY_TYPES[0])),
-             F.sum(F.when((size >= small) & (size < large), c).cast(MONEY_TYPES[1])),
-             F.sum(F.when(size >= large, c))]
+    return [F.sum(F.when(size < small, c).cast(MONEY_TYPES[0])),
+            F.sum(F.when((size >= small) & (size < large), c).cast(MONEY_TYPES[1])),
+            F.sum(F.when(size >= large, c))]
+
+
+def money_from_parts(parts: list[Column]) -> Column:
+    """The total of the sums that :func:`money_parts` gives."""
     return sum((F.coalesce(p.cast("double"), F.lit(0.0)) for p in parts[1:]),
                F.coalesce(parts[0].cast("double"), F.lit(0.0)))
 
 
+def money_total(c) -> Column:
+    """Aggregate: the sum of all non-null double amounts, 0 when there are none."""
+    return money_from_parts(money_parts(c))
+
+
 def _fields(c: Column, pattern: str, *groups: int) -> list[Column]:
     return [F.regexp_extract(c, pattern, g).try_cast("int") for g in groups]
 

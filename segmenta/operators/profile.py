@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from segmenta.functions.values import sales_amount
+from segmenta.functions.values import money_total, sales_amount
 from segmenta.operators.ranking import group_medians, group_quantiles
 from segmenta.session import cut_lineage
 
@@ -143,8 +143,7 @@ def moments(df: DataFrame, cols: list[str], weight: str | None = None) -> dict:
         present = F.col(c).isNotNull()
         if weight:
             first_aggs += [F.sum(F.when(present, w)).alias(f"n_{c}"),
-                           F.sum(F.when(present, F.col(weight).cast("decimal(38,0)") *
-                                        F.col(c).cast("decimal(38,10)"))).cast("double").alias(f"s_{c}")]
+                           money_total(w * F.col(c)).alias(f"s_{c}")]
         else:
             first_aggs += [F.count(c).alias(f"n_{c}"), _exact_sum(c, types[c]).alias(f"s_{c}")]
     first = df.agg(*first_aggs).first()
