@@ -28,6 +28,7 @@ SCRIPTS = [
     ("Tamil", 0x0B80, 0x0BFF), ("Telugu", 0x0C00, 0x0C7F), ("Thai", 0x0E00, 0x0E7F), ("Georgian", 0x10A0, 0x10FF),
     ("Hangul jamo", 0x1100, 0x11FF), ("Latin additional", 0x1E00, 0x1EFF), ("Kana", 0x3040, 0x30FF), ("Han", 0x3400, 0x9FFF), ("Hangul", 0xAC00, 0xD7AF),
 ]
+_LETTERS = np.array([chr(point).isalpha() for point in range(1 << 16)])  # the ranges also hold signs and digits
 _ASCII_LETTERS = np.zeros(256, bool)
 _ASCII_LETTERS[[*range(65, 91), *range(97, 123)]] = True
 
@@ -52,7 +53,7 @@ def _scripts(data: np.ndarray) -> np.ndarray:
         point = np.where(lead < 0xE0, (lead & 31) << 6 | second, (lead & 15) << 12 | second << 6 | third)
         point[lead >= 0xF0] = 0
         at = np.searchsorted([first for _, first, _ in SCRIPTS], point, "right") - 1
-        inside = (at >= 0) & (point <= np.array([last for _, _, last in SCRIPTS])[at])
+        inside = _LETTERS[point] & (at >= 0) & (point <= np.array([last for _, _, last in SCRIPTS])[at])
         found[leads[inside]] = at[inside] + 1
     return found
 
@@ -113,7 +114,7 @@ def fit(labelled: DataFrame, sample_rows: int = 20_000) -> LanguageModel:
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     share = min(1.0, sample_rows / max(1, labelled.select("lang").count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    drawn = labelled.where(F.shiftrightunsigned(F.xxhash64("text"), 2) < F.lit(int(share * (1 << 62))))
     counts = drawn.mapInArrow(_count, "lang string, kind int, slot int, n bigint").groupBy("lang", "kind", "slot").agg(F.sum("n").alias("n")).toArrow()
     coded = counts["lang"].combine_chunks().dictionary_encode()
     names = coded.dictionary.to_pylist()

@@ -83,7 +83,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     rows = staged(texts.select("doc_id", "digest", F.octet_length("text").cast("bigint").alias("n_bytes")), "token-digests")
     wanted = staged(rows.groupBy("digest").agg(F.min("doc_id").alias("first_id")).join(stored(), "digest", "left_anti"), "token-misses")
     other = staged(rows.select("digest", "doc_id").join(wanted.withColumn("missing", F.lit(True)), "digest", "left")
-                   .where("missing is null or not doc_id <=> first_id").select("digest", "doc_id").distinct(), "token-known")
+                   .where("missing is null or not doc_id <=> first_id").select("digest", "doc_id"), "token-known")
     n_wanted, n_other = wanted.count(), other.count()
     if n_wanted:
         # Pick the rows to encode by the shorter of two lists: those wanted, or all others.  Both grow

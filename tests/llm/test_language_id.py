@@ -38,10 +38,17 @@ def test_learned_languages_spans_and_odd_rows(spark):
     got = {r.doc_id: r for r in language_id.identify(docs, model).collect()}
     assert [got[i].lang_pred for i in (0, 1, 2, 3, 4, 5, 8)] == ["und", "und", "und", "en", "de", "ru", "en"]
     assert got[7].lang_pred in model.languages and all(0 <= r.score <= 1 for r in got.values())
+    signs = spark.createDataFrame(list(enumerate(["×", "2 × 3 ÷ 4", "٣٤٥", "१२३ ؟"])), "doc_id bigint, text string")
+    assert {(r.lang_pred, r.score) for r in language_id.identify(signs, model).collect()} == {("und", 0.0)}
     spans = [(s.lang, mixed.encode()[s.start:s.end].decode()) for s in got[6].spans]
     assert spans == [("en", mixed[:mixed.index("der")].strip()), ("de", mixed[mixed.index("der"):].strip())]
 
 
+def test_a_small_sample_of_many_rows_still_teaches(spark):
+    rows = spark.range(4000).selectExpr("concat('the house ', id) as text", "'en' as lang")
+    assert language_id.fit(rows, sample_rows=40).languages == ["en"]
+
+
 def test_no_labels_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     none = language_id.fit(spark.createDataFrame([], "text string, lang string"))
