@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from segmenta.functions.values import money_total, sales_amount
+from segmenta.functions.values import days_between, money_total, parse_timestamp, sales_amount, timestamp_literal
 from segmenta.operators.ranking import group_medians, group_quantiles
-from segmenta.session import cut_lineage
+from segmenta.session import cut_lineage, staged_table
 
 LITERAL_CODES = 100
 
@@ -67,40 +67,6 @@ def variance_filter(df: DataFrame, cols: list[str], threshold: float = 0.0099) -
     return stats.select(F.inline(F.array(*rows)))
 
 
-def pearson(a: str, b: str):
-    """Pairwise-complete Pearson correlation; null when undefined."""
-    sxy = F.regr_sxy(F.col(b), F.col(a))
-    sxx = F.regr_sxx(F.col(b), F.col(a))
-    syy = F.regr_syy(F.col(b), F.col(a))
-    n = F.regr_count(F.col(b), F.col(a))
-    denom = F.sqrt(sxx * syy)
-    return F.when((n >= 2) & (denom > 0), sxy / denom)
-
-
-def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Long-form correlation matrix (col_a, col_b, corr), diagonal included.
-
-    One aggregate computes every unordered pair; the matrix is then
-    unfolded with ``inline`` so both orders carry the same value.
-    """
-    numeric = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs, rows = [], []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            name = f"_c{i}_{j}"
-            aggs.append(pearson(a, b).alias(name))
-    one = numeric.agg(*aggs)
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            name = f"_c{min(i, j)}_{max(i, j)}"
-            value = F.when(F.col(name).isNotNull(), F.lit(1.0)) if i == j else F.col(name)
-            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                 value.alias("corr")))
-    return one.select(F.inline(F.array(*rows)))
-
-
 AMOUNT_COLUMNS = ["sales", "quantity", "discount", "profit"]
 
 
@@ -109,13 +75,19 @@ def amount_columns(df: DataFrame) -> list:
     return [sales_amount("sales").alias("sales"), "quantity", "discount", "profit"]
 
 
-def extended_columns(df: DataFrame) -> DataFrame:
-    """The eight row columns of the extended profile."""
-    from segmenta.operators.reports import days_since_min_columns
-    days = days_since_min_columns(df, ["order_date", "ship_date"])
-    coded = label_encode(df, ["segment", "ship_mode"])
-    return coded.select(*amount_columns(coded), *days, "segment_encoded", "ship_mode_encoded",
-                        *[c for c in coded.columns if c == "customer_id"])
+def typed_sales(df: DataFrame) -> DataFrame:
+    """The columns that the profiles use, with texts parsed once and written out."""
+    times = [parse_timestamp(c).alias(c) for c in ("order_date", "ship_date")]
+    return staged_table(df.select("customer_id", *amount_columns(df), *times, "segment", "ship_mode"), "typed-sales")
+
+
+def extended_columns(typed: DataFrame) -> DataFrame:
+    """Customer and the eight row columns of the extended profile, from :func:`typed_sales`."""
+    dates = ["order_date", "ship_date"]
+    first = typed.agg(*[F.min(c).alias(c) for c in dates]).first()
+    days = [(F.lit(None).cast("bigint") if first[c] is None else days_between(timestamp_literal(first[c]), c)).alias(f"{c}_numeric") for c in dates]
+    coded = label_encode(typed, ["segment", "ship_mode"])
+    return coded.select("customer_id", *AMOUNT_COLUMNS, *days, "segment_encoded", "ship_mode_encoded")
 
 
 EXTENDED = AMOUNT_COLUMNS + ["order_date_numeric", "ship_date_numeric",

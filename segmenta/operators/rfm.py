@@ -103,17 +103,16 @@ def rfm_assemble(sales: DataFrame, customer: str = KEY, date: str = "order_date"
     anchor (latest order time over all rows) is a one-row aggregate taken
     first and inlined as a literal.
     """
-    latest = latest_order_time(sales, date)
-    return (
-        sales.where(F.col(customer).isNotNull())
-        .select(F.col(customer).alias(KEY), parse_timestamp(date).alias("_ts"),
-                sales_amount(amount).alias("_amount"))
-        .groupBy(KEY)
-        .agg(F.max("_ts").alias("_last"), F.count(F.lit(1)).alias("frequency"),
-             money_total("_amount").alias("monetary"))
-        .select(KEY, _days_to(latest, "_last").alias("recency"),
-                "frequency", "monetary")
-    )
+    return assembled(sales.select(F.col(customer).alias(KEY), parse_timestamp(date).alias("order_date"),
+                                  sales_amount(amount).alias("sales")))
+
+
+def assembled(typed: DataFrame) -> DataFrame:
+    """:func:`rfm_assemble` of rows whose order_date and sales are parsed already."""
+    latest = typed.agg(F.max("order_date")).first()[0]
+    return (typed.where(F.col(KEY).isNotNull()).groupBy(KEY)
+            .agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"), money_total("sales").alias("monetary"))
+            .select(KEY, _days_to(latest, "_last").alias("recency"), "frequency", "monetary"))
 
 
 def attach_by_customer(sales: DataFrame, per_customer: DataFrame,

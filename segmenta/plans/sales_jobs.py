@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from segmenta.functions.values import parse_timestamp, sales_amount
 from segmenta.operators import behaviour, profile, reports
 from segmenta.operators import rfm as rfm_ops
+from segmenta.operators.correlation import corr_matrix
 from segmenta.operators.ranking import quantile_scores
 from segmenta.plans.sql_text import (AS_OF, DATA_RFM_CTE, RFM_CTE, TYPED_ROWS, amount,
                                      days, money_sum, timestamp)
@@ -268,19 +269,17 @@ VARIANCE_FILTER_SQL = (
 
 def amount_correlations(spark: SparkSession, folder: str) -> DataFrame:
     rows = sales_rows(spark, folder)
-    return profile.corr_matrix(rows.select(*profile.amount_columns(rows)), profile.AMOUNT_COLUMNS)
+    return corr_matrix(rows.select(*profile.amount_columns(rows)), profile.AMOUNT_COLUMNS)
 
 
 def extended_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    rows = sales_rows(spark, folder)
-    return profile.corr_matrix(profile.extended_columns(rows), profile.EXTENDED)
+    return corr_matrix(profile.extended_columns(profile.typed_sales(sales_rows(spark, folder))), profile.EXTENDED)
 
 
 def extended_rfm_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    rows = sales_rows(spark, folder)
-    table = profile.extended_columns(rows)
-    with_rfm = rfm_ops.attach_by_customer(table, rfm_ops.rfm_assemble(rows))
-    return profile.corr_matrix(with_rfm, profile.EXTENDED + ["recency", "frequency", "monetary"])
+    typed = profile.typed_sales(sales_rows(spark, folder))
+    with_rfm = rfm_ops.attach_by_customer(profile.extended_columns(typed), rfm_ops.assembled(typed))
+    return corr_matrix(with_rfm, profile.EXTENDED + ["recency", "frequency", "monetary"])
 
 
 def _corr_sql(source: str, cols: list[str]) -> str:

@@ -47,3 +47,21 @@ def test_days_between_ignores_session_time_zone(spark):
         assert got == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_correlations_equal_pairwise_complete_ones(spark):
+    import numpy as np
+    import pandas as pd
+    from segmenta.operators.correlation import corr_matrix
+    rng = np.random.default_rng(5)
+    x = pd.DataFrame(rng.normal(size=(400, 4)), columns=list("abcd"))
+    x["b"] = 1e7 + 0.1 * x["a"] + 0.05 * x["b"]
+    x["still"], x["gone"] = 0.1, None
+    x.loc[::7, "a"] = x.loc[::5, "c"] = None
+    rows = [tuple(None if pd.isna(v) else float(v) for v in r) for r in x.itertuples(index=False)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in x.columns)).repartition(6)
+    got = {(r.col_a, r.col_b): r["corr"] for r in corr_matrix(df, list(x.columns)).collect()}
+    want = x[list("abcd")].corr()
+    assert len(got) == 36 and all(abs(got[a, b] - want.loc[a, b]) < 1e-6 for a in "abcd" for b in "abcd")
+    assert all(got[c, o] is None for c in ("still", "gone") for o in x.columns)
+    assert {r["corr"] for r in corr_matrix(df.limit(0), ["a", "b"]).collect()} == {None}
