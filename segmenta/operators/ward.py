@@ -2,18 +2,21 @@
 
 Clusters A, B with sizes a, b and centroids p, q merge at height
 sqrt(2ab / (a + b)) * ||p - q|| (Ward, 1963).  Ward's linkage is reducible,
-so every pair of mutual nearest neighbours can merge in the same round
-without changing the tree (Murtagh, 1983).  A round is:
+so any two clusters that are each other's nearest can merge at any time without
+changing the tree (Murtagh, 1983).  A round is:
 
-1. nearest neighbour of every active cluster, searched in its own block of
-   close clusters and in those other blocks that can hold a nearer one;
-2. a self-join that keeps mutual pairs, and one new cluster per pair;
-3. the new active set written to the checkpoint folder (lineage cut).
+1. space is cut into boxes, each dealt to one task with its clusters;
+2. a task merges mutual nearest neighbours for as long as the box's walls are
+   farther away than they are from each other, so that no cluster outside can be nearer;
+3. merges and remaining clusters are written to the checkpoint folder (lineage cut).
 
-Rounds shrink the active set geometrically.  Once at most ``local_limit``
-clusters remain (a fixed bound, not a share of the data) one task finishes
-the tree with the nearest-neighbour-chain algorithm.  Finally merges are
-numbered n .. 2n-2 by ascending height, leaves 0 .. n-1 by key.
+Most merges lie well inside a box, so a few rounds are enough.  Should walls
+keep more than nine tenths of the clusters apart, as in many dimensions, a round of
+neighbour searches across all boxes follows.
+
+Once at most ``local_limit`` clusters remain (a fixed bound, not a share of the
+data) one task finishes the tree with the nearest-neighbour-chain algorithm.
+Finally merges are numbered n .. 2n-2 by ascending height, leaves 0 .. n-1 by key.
 
 Tree questions are answered with joins: leaf positions of the drawn
 dendrogram and flat cuts use pointer jumping (each node learns its root
@@ -36,6 +39,9 @@ from segmenta.session import staged_table, work_path
 BAND = 1 << 40  # id band per round; leaf ids and representatives stay below it
 LOCAL_LIMIT = 2000
 SLICE = 256  # clusters compared with a whole block at once
+TASK_CLUSTERS = 16_384  # clusters dealt to one task, which cuts them into smaller boxes itself
+JOINED = 4  # boxes' worth of remaining clusters that are still compared with one another
+SAMPLE = 65_536  # clusters from which the driver places the walls between tasks
 
 _NN = StructType([StructField("cid", LongType()), StructField("nn", LongType()),
                   StructField("d2", DoubleType()), StructField("draw", LongType())])
@@ -136,6 +142,122 @@ def nearest_clusters(active: DataFrame, cols: list[str], block_size: int = DEFAU
             .select("cid", F.col("_b.nn").alias("nn"), F.col("_b.d2").alias("d2")))
 
 
+def _cut(x: np.ndarray) -> tuple[int, float]:
+    """The axis along which points spread most, and a wall in the widest gap of their middle half (infinite if all are equal)."""
+    axis = int(np.ptp(x, axis=0).argmax())
+    values = np.sort(x[:, axis])
+    gaps, skip = np.diff(values), len(values) // 4
+    middle = gaps[skip:len(gaps) - skip]
+    at = skip + int(middle.argmax()) if middle.any() else int(gaps.argmax())
+    if not gaps[at]:
+        return axis, np.inf
+    wall = float(values[at] + gaps[at] / 2)
+    return axis, wall if wall > values[at] else float(values[at + 1])
+
+
+def _walls(sample: np.ndarray, boxes: int, low: np.ndarray, high: np.ndarray, found: list) -> tuple | int:
+    """Nested cuts (axis, wall, below, above) of space into about ``boxes`` boxes, whose bounds are added to ``found``."""
+    if boxes > 1 and len(sample) > 1:
+        axis, wall = _cut(sample)
+        if wall < np.inf:
+            below, above = high.copy(), low.copy()
+            below[axis] = above[axis] = wall
+            left = sample[:, axis] < wall
+            return axis, wall, _walls(sample[left], boxes // 2, low, below, found), _walls(sample[~left], boxes - boxes // 2, above, high, found)
+    found.append((low, high))
+    return len(found) - 1
+
+
+def _box_of(x: np.ndarray, walls: tuple | int) -> np.ndarray:
+    if isinstance(walls, int):
+        return np.full(len(x), walls)
+    axis, wall, below, above = walls
+    left = x[:, axis] < wall
+    out = np.zeros(len(x), np.int64)
+    out[left], out[~left] = _box_of(x[left], below), _box_of(x[~left], above)
+    return out
+
+
+class _Merging:
+    """Merges inside the box of one task; ``least`` is the smallest size of any cluster outside."""
+
+    def __init__(self, round_no: int, least: float, box_size: int) -> None:
+        self.band, self.least, self.box_size, self.merges = round_no * BAND, least, box_size, []
+
+    def within(self, held: pd.DataFrame, cols: list[str], low: np.ndarray, high: np.ndarray) -> pd.DataFrame:
+        """The clusters left in a box, smaller boxes first."""
+        if len(held) > self.box_size:
+            x = held[cols].to_numpy()
+            axis, wall = _cut(x)
+            below, above = high.copy(), low.copy()
+            if wall < np.inf:
+                below[axis] = above[axis] = wall
+                left = x[:, axis] < wall
+            else:
+                left = np.arange(len(held)) % 2 == 0  # equal points: nothing can be nearer, so any two may merge
+            held = pd.concat([self.within(held[left], cols, low, below), self.within(held[~left], cols, above, high)], ignore_index=True)
+        return held if len(held) > JOINED * self.box_size else self.settled(held, cols, low, high)
+
+    def settled(self, held: pd.DataFrame, cols: list[str], low: np.ndarray, high: np.ndarray) -> pd.DataFrame:
+        """Merge mutual nearest neighbours until a wall is nearer than any of them.
+
+        A merge never brings a cluster nearer to others than its parts were, so only
+        the new clusters and those whose neighbour is gone search again.
+        """
+        x, size = held[cols].to_numpy().copy(), held["size"].to_numpy().copy()
+        cid, rep = held["cid"].to_numpy().copy(), held["rep"].to_numpy()
+        n = len(held)
+        alive, stale, slots = np.ones(n, bool), np.ones(n, bool), np.arange(n)
+        nn, d2 = np.zeros(n, np.int64), np.zeros(n)
+        while alive.sum() > 1:
+            everyone = pd.DataFrame(x[alive], columns=cols).assign(cid=slots[alive], size=size[alive])
+            near = _nearest(everyone[stale[alive]], everyone, cols)
+            at = near["cid"].to_numpy(dtype=np.int64)
+            nn[at], d2[at] = near["nn"], near["d2"]
+            gap = np.minimum(x - low, high - x).min(1)
+            free = alive & ((d2 == 0) | (d2 <= 2 * size * self.least / (size + self.least) * gap ** 2 * (1 - 1e-9)))
+            a = np.flatnonzero(free & free[nn] & (nn[nn] == slots) & (slots < nn))
+            if not len(a):
+                if stale[alive].all():
+                    break
+                stale = alive.copy()  # equally near ones may have missed each other
+                continue
+            b = nn[a]
+            total, made = size[a] + size[b], self.band + rep[b]  # each merge uses up one representative, so ids do not repeat
+            self.merges.append(pd.DataFrame({"tmp_id": made, "left_tmp": cid[a], "right_tmp": cid[b], "height": np.sqrt(d2[a]), "size": total, "seq": len(self.merges)}))
+            x[a] += (x[b] - x[a]) * (size[b] / total)[:, None]  # exact where both are equal
+            size[a], cid[a], alive[b] = total, made, False
+            changed = np.zeros(n, bool)
+            changed[a] = changed[b] = True
+            stale = alive & (changed | changed[nn])
+        return pd.DataFrame(x[alive], columns=cols).assign(cid=cid[alive], rep=rep[alive], size=size[alive])
+
+
+def merged_in_boxes(active: DataFrame, cols: list[str], m: int, round_no: int, box_size: int) -> DataFrame:
+    """One round: the merges made, and with a null ``left_tmp`` the clusters that are left."""
+    share = F.pmod(F.xxhash64("cid", F.lit(round_no)), F.lit(1 << 30)) < F.lit(int(min(1.0, SAMPLE / m) * (1 << 30)))
+    sample = np.array([tuple(r) for r in active.where(share).select(*cols).collect()]).reshape(-1, len(cols))
+    boxes: list[tuple[np.ndarray, np.ndarray]] = []
+    everywhere = np.full(len(cols), np.inf)
+    walls = _walls(sample, min(math.ceil(m / TASK_CLUSTERS), SAMPLE // 64), -everywhere, everywhere, boxes)
+    least = active.agg(F.min("size")).first()[0]
+
+    def place(*values: pd.Series) -> pd.Series:
+        return pd.Series(_box_of(np.column_stack([v.to_numpy() for v in values]), walls))
+
+    def run(key: tuple, held: pd.DataFrame) -> pd.DataFrame:
+        merging = _Merging(round_no, least, box_size)
+        held = held.sort_values("cid").assign(rep=lambda rows: rows["cid"] % BAND)
+        left = merging.within(held, cols, *boxes[key[0]])
+        rows = pd.concat([left.rename(columns={"cid": "tmp_id"}), *merging.merges], ignore_index=True).assign(round=round_no)
+        return rows.reindex(columns=[f.name for f in schema]).astype({c: "Int64" for c in ("left_tmp", "right_tmp", "seq")})
+
+    schema = StructType(_MERGES.fields + [StructField(c, DoubleType()) for c in cols])
+    # Boxes are dealt to as many tasks: they are small in bytes but not in work, so they must not be put together.
+    dealt = active.withColumn("box", F.pandas_udf(place, "bigint")(*cols)).repartitionByRange(len(boxes), "box")
+    return _staged(dealt.groupBy("box").applyInPandas(run, schema))
+
+
 def nn_chain(ids: np.ndarray, sizes: np.ndarray, points: np.ndarray, first_id: int):
     """Exact Ward merges of a bounded set of weighted clusters (NN-chain).
 
@@ -190,6 +312,28 @@ def _finish_fn(cols: list[str], first_id: int, round_no: int):
     return run
 
 
+def _merged_everywhere(active: DataFrame, cols: list[str], round_no: int, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """Merge all mutual nearest neighbours once: the merges, and the clusters that are left."""
+    nn = _staged(nearest_clusters(active, cols, block_size))
+    x, y = nn.alias("x"), nn.alias("y")
+    pairs = (x.join(y, (F.col("x.nn") == F.col("y.cid")) & (F.col("y.nn") == F.col("x.cid"))
+                    & (F.col("x.cid") < F.col("y.cid")))
+             .select(F.col("x.cid").alias("a"), F.col("y.cid").alias("b"), F.col("x.d2").alias("d2")))
+    ca = active.select(F.col("cid").alias("a"), F.col("size").alias("sa"), *[F.col(c).alias(f"a_{c}") for c in cols])
+    cb = active.select(F.col("cid").alias("b"), F.col("size").alias("sb"), *[F.col(c).alias(f"b_{c}") for c in cols])
+    total = F.col("sa") + F.col("sb")
+    new_id = (F.lit(round_no * BAND) + F.pmod(F.col("a"), F.lit(BAND))).cast("bigint")
+    merged = _staged(pairs.join(ca, "a").join(cb, "b").select(
+        new_id.alias("tmp_id"), "a", "b", "d2", total.alias("size"),
+        *[((F.col("sa") * F.col(f"a_{c}") + F.col("sb") * F.col(f"b_{c}")) / total).alias(c) for c in cols]))
+    merges = merged.select("tmp_id", F.col("a").alias("left_tmp"), F.col("b").alias("right_tmp"),
+                           F.sqrt("d2").alias("height"), "size", F.lit(round_no).cast("bigint").alias("round"),
+                           F.lit(0).cast("bigint").alias("seq"))
+    gone = merged.select(F.explode(F.array("a", "b")).alias("cid"))
+    left = active.join(gone, "cid", "left_anti").unionByName(merged.select(F.col("tmp_id").alias("cid"), "size", *cols))
+    return merges, _staged(left)
+
+
 def ward_tree(points: DataFrame, key: str, cols: list[str], weight: str | None = None,
               local_limit: int = LOCAL_LIMIT, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Full Ward merge tree.
@@ -207,40 +351,18 @@ def ward_tree(points: DataFrame, key: str, cols: list[str], weight: str | None =
     leaves = _staged(leaves)
     n = leaves.count()
     active = leaves.select(F.col("node_id").alias("cid"), "size", *cols)
-    m = n
-    round_no = 0
-    merge_parts = []
+    m, round_no = n, 0
     while m > max(local_limit, 1):
-        round_no += 1
-        nn = _staged(nearest_clusters(active, cols, block_size))
-        x, y = nn.alias("x"), nn.alias("y")
-        pairs = (x.join(y, (F.col("x.nn") == F.col("y.cid")) & (F.col("y.nn") == F.col("x.cid"))
-                        & (F.col("x.cid") < F.col("y.cid")))
-                 .select(F.col("x.cid").alias("a"), F.col("y.cid").alias("b"),
-                         F.col("x.d2").alias("d2")))
-        ca = active.select(F.col("cid").alias("a"), F.col("size").alias("sa"),
-                           *[F.col(c).alias(f"a_{c}") for c in cols])
-        cb = active.select(F.col("cid").alias("b"), F.col("size").alias("sb"),
-                           *[F.col(c).alias(f"b_{c}") for c in cols])
-        merged = pairs.join(ca, "a").join(cb, "b")
-        total = F.col("sa") + F.col("sb")
-        new_id = (F.lit(round_no * BAND) + F.pmod(F.col("a"), F.lit(BAND))).cast("bigint")
-        merged = _staged(merged.select(
-            new_id.alias("tmp_id"), "a", "b", "d2", total.alias("size"),
-            *[((F.col("sa") * F.col(f"a_{c}") + F.col("sb") * F.col(f"b_{c}")) / total).alias(c)
-              for c in cols]))
-        merges = merged.select("tmp_id", F.col("a").alias("left_tmp"), F.col("b").alias("right_tmp"),
-                               F.sqrt("d2").alias("height"), "size",
-                               F.lit(round_no).cast("bigint").alias("round"),
-                               F.lit(0).cast("bigint").alias("seq"))
-        part = f"{folder}/merges/round={round_no}"
-        merges.write.mode("overwrite").parquet(part)
-        merge_parts.append(part)
-        gone = merged.select(F.col("a").alias("cid")).unionByName(merged.select(F.col("b").alias("cid")))
-        active = _staged(
-            active.join(gone, "cid", "left_anti")
-            .unionByName(merged.select(F.col("tmp_id").alias("cid"), "size", *cols)))
+        before, round_no = m, round_no + 1
+        boxed = merged_in_boxes(active, cols, m, round_no, block_size)
+        boxed.where("left_tmp is not null").drop(*cols).write.parquet(f"{folder}/merges/round={round_no}")
+        active = boxed.where("left_tmp is null").select(F.col("tmp_id").alias("cid"), "size", *cols)
         m = active.count()
+        if m > max(local_limit, 0.9 * before):
+            round_no += 1
+            merges, active = _merged_everywhere(active, cols, round_no, block_size)
+            merges.write.parquet(f"{folder}/merges/round={round_no}")
+            m = active.count()
     round_no += 1
     final = (active.groupBy(F.lit(0).alias("_g"))
              .applyInPandas(_finish_fn(cols, round_no * BAND, round_no), _MERGES))

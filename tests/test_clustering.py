@@ -223,3 +223,17 @@ def test_ward_merges_many_equal_points(spark):
 def test_kmeans_ends_with_fewer_distinct_points_than_clusters(spark):
     df = spark.range(40).selectExpr("string(id) AS customer_id", "double(id % 2) AS x", "double(0) AS y", "double(0) AS z")
     assert kmeans.fit_kmeans(df, "customer_id", COLS, [2, 3])[2][:, 0].tolist() in ([0, 1], [1, 0])
+
+
+def test_boxes_give_the_same_tree_as_one_task(spark):
+    """Points on a lattice, in groups of equal ones and spread out, merged across many small boxes."""
+    rng = np.random.default_rng(12)
+    x = np.vstack([rng.integers(0, 4, (300, 3)) + 0.01 * rng.normal(size=(300, 3)), rng.normal(size=(200, 3)), np.ones((60, 3))])
+    pdf = pd.DataFrame(x, columns=COLS).assign(k=np.arange(len(x)))
+    heights = []
+    for box in (16, 2048):
+        tree = ward.ward_tree(spark.createDataFrame(pdf), "k", COLS, local_limit=5, block_size=box).toPandas()
+        merges = tree[tree.left_id.notna()].sort_values("node_id")
+        assert list(merges.node_id) == list(range(len(x), 2 * len(x) - 1)) and merges["size"].max() == len(x)
+        heights.append(merges.height.to_numpy())
+    assert np.allclose(heights[0], heights[1]) and np.allclose(heights[0], sorted(r[3] for r in ward.nn_chain(pdf.k.to_numpy(), np.ones(len(x)), x, 1000)))
