@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.llm import decontaminate, exact_dedup, language_id, near_dedup, packing, repeated_strings, sentence_spans, simhash_groups, token_counts, url_filter, warc
-from segmenta.session import checkpoint_root
+from segmenta.session import work_path
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 CONTEXT_TOKENS = 4096
@@ -74,11 +74,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
 
 
-def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def document_tokens(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
     """Tokens of every document, and whether they exceed the context of the model to be trained.
 
-    The counts stay in one folder beside the checkpoints, where later runs find them.
+    ``cache`` is a shared folder in which counts last from run to run, so that only
+    new texts are encoded.  Without one, a run starts a cache of its own and encodes every distinct text.
     """
-    cache = f"{checkpoint_root(spark)}/segmenta/token-counts"
-    counted = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_path(), cache)
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_path(), cache or work_path(spark, "token-counts"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

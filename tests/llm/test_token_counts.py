@@ -30,9 +30,8 @@ def test_counts_equal_the_library_and_are_cached(spark, scratch, name, monkeypat
 
 def test_the_job_reuses_stored_counts(spark, scratch):
     from segmenta.llm import corpus_jobs
-    from segmenta.session import checkpoint_root
     spark.createDataFrame([(1, "one two"), (2, "x " * 5000)], "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
-    first, again = (sorted(corpus_jobs.document_tokens(spark, scratch).collect()) for _ in range(2))
+    first, again = (sorted(corpus_jobs.document_tokens(spark, scratch, f"{scratch}/counts").collect()) for _ in range(2))
     assert first == again and [r.over_limit for r in first] == [False, True]
-    stored = spark.read.parquet(f"{checkpoint_root(spark)}/segmenta/token-counts")
-    assert stored.count() == stored.distinct().count()
+    stored = spark.read.parquet(f"{scratch}/counts")
+    assert stored.count() == stored.distinct().count() == 2
