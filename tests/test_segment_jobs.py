@@ -4,9 +4,10 @@ import functools
 import numpy as np
 import pytest
 
+from test_clustering import brute_silhouette, naive_ward
+
 from segmenta.operators.features import FEATURES
 from segmenta.plans import segment_jobs as J
-from tests.test_clustering import brute_silhouette, naive_ward
 
 
 @pytest.fixture(scope="module", autouse=True)
