@@ -5,11 +5,14 @@ document and item that share enough seeds, the longest match is marked in both
 texts again and again until none of ``min_match`` words is left, so each word
 counts once and passages are found in any order.  An item is a leak when its
 marked words reach the wanted share of its length.
+
+A phrase that many items hold brings no document and item together by itself:
+as long as an item's most common seeds cover less than the wanted share of it,
+a leak must also hold one of its other seeds, and only those are looked up.
 """
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -46,23 +49,56 @@ def tile(doc: np.ndarray, item: np.ndarray, hits: list[tuple[int, int]], min_mat
         hits = live
 
 
-def _item_index(texts: list[str], min_match: int) -> dict[str, np.ndarray]:
-    """Word hashes of all items, and their seeds sorted by hash with item and position."""
+def _telling(seeds: np.ndarray, at: np.ndarray, item: np.ndarray, sizes: np.ndarray, min_match: int, coverage: float) -> np.ndarray:
+    """Which seeds must be looked up: all but each item's most common ones, which alone cover too little of it."""
+    _, same, counts = np.unique(seeds, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(counts[same] > 1)
+    shared = shared[np.lexsort((at[shared], -counts[same][shared], item[shared]))]
+    telling, current, full = np.ones(len(seeds), bool), -1, False
+    for seed, place, owner in zip(shared.tolist(), at[shared].tolist(), item[shared].tolist()):
+        if owner != current:
+            current, full, covered = owner, False, 0
+        if full:
+            continue
+        covered |= ((1 << min_match) - 1) << place
+        full = covered.bit_count() >= coverage * sizes[owner]
+        telling[seed] = full
+    return telling
+
+
+def _item_index(texts: list[str], min_match: int, coverage: float) -> dict[str, np.ndarray]:
+    """Word hashes and seeds of all items, and the telling seeds sorted by hash with their item."""
     data, offsets = textops.text_buffer(pa.array(texts, pa.large_string()))
     words = textops.words_of(data, offsets, gaps=textops.PUNCTUATION)
     runs, bounds = textops.shingles(words, min_match)
     item = np.repeat(np.arange(len(texts)), np.diff(bounds))
     at = np.arange(len(runs)) - bounds[item]
     whole = np.diff(words.bounds)[item] >= min_match
-    order = np.argsort(runs[whole], kind="stable")
-    seeds = runs[whole][order]
+    seeds, item, at = runs[whole], item[whole], at[whole]
+    telling = _telling(seeds, at, item, np.diff(words.bounds), min_match, coverage)
+    order = np.argsort(seeds[telling], kind="stable")
     screen = np.zeros(1 << _SCREEN_BITS, bool)
-    screen[seeds >> np.uint64(64 - _SCREEN_BITS)] = True
-    return {"words": words.hashes, "bounds": words.bounds, "seeds": seeds, "item": item[whole][order], "at": at[whole][order], "screen": screen}
+    screen[seeds[telling] >> np.uint64(64 - _SCREEN_BITS)] = True
+    return {"words": words.hashes, "bounds": words.bounds, "seeds": seeds, "seed_bounds": np.searchsorted(item, np.arange(len(texts) + 1)),
+            "telling": seeds[telling][order], "item": item[telling][order], "screen": screen}
+
+
+def _spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All members of the ranges [low, high), each with the number of its range."""
+    sizes = high - low
+    owner = np.repeat(np.arange(len(low)), sizes)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + low[owner]
+
+
+def _hits(sorted_runs: np.ndarray, order: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in the document and in the item at which their seeds agree."""
+    low, high = (np.searchsorted(sorted_runs, seeds, side) for side in ("left", "right"))
+    in_item, place = _spread(low, high)
+    return order[place], in_item
 
 
 def _matches(docs: DataFrame, ids: list, texts: list[str], min_match: int, coverage: float) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((ids, _item_index(texts, min_match)))
+    shared = docs.sparkSession.sparkContext.broadcast((ids, _item_index(texts, min_match, coverage)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, index = shared.value
@@ -73,17 +109,21 @@ def _matches(docs: DataFrame, ids: list, texts: list[str], min_match: int, cover
                 words = textops.words_of(data, offsets, gaps=textops.PUNCTUATION)
                 runs, bounds = textops.shingles(words, min_match)
                 at = np.flatnonzero(index["screen"][runs >> np.uint64(64 - _SCREEN_BITS)])
-                low, high = (np.searchsorted(index["seeds"], runs[at], side) for side in ("left", "right"))
-                met: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
-                for run_at, lo, hi in zip(at[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
-                    doc = int(np.searchsorted(bounds, run_at, "right")) - 1
-                    for seed in range(lo, hi):
-                        met[doc, int(index["item"][seed])].append((run_at - int(bounds[doc]), int(index["at"][seed])))
-                for (doc, item), hits in met.items():
-                    reached = np.zeros(sizes[item] + min_match, bool)
-                    reached[np.array([i for _, i in hits])[:, None] + np.arange(min_match)] = True
+                low, high = (np.searchsorted(index["telling"], runs[at], side) for side in ("left", "right"))
+                owner, seed = _spread(low, high)
+                met = np.unique(np.stack([np.searchsorted(bounds, at[owner], "right") - 1, index["item"][seed]]), axis=1)
+                current = -1
+                for doc, item in met.T.tolist():
+                    if doc != current:
+                        current, doc_runs = doc, runs[bounds[doc]:bounds[doc + 1]]
+                        order = np.argsort(doc_runs, kind="stable")
+                        sorted_runs = doc_runs[order]
+                    in_doc, in_item = _hits(sorted_runs, order, index["seeds"][index["seed_bounds"][item]:index["seed_bounds"][item + 1]])
+                    reached = np.zeros(sizes[item], bool)
+                    reached[np.unique(in_item)[:, None] + np.arange(min_match)] = True
                     if reached.sum() < coverage * sizes[item]:  # tiles cannot cover more than the seeds do
                         continue
+                    hits = list(zip(in_doc.tolist(), in_item.tolist()))
                     own = words.hashes[words.bounds[doc]:words.bounds[doc + 1]]
                     tiles = tile(own, index["words"][index["bounds"][item]:index["bounds"][item + 1]], hits, min_match)
                     covered = sum(t[2] for t in tiles)

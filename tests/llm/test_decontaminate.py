@@ -41,6 +41,26 @@ def test_equals_naive_tiling(spark):
     assert {(r.doc_id, r.item_id, r.matched_words) for r in got.collect()} == {x for x in want if x[2] >= 5 and x[2] >= 0.6 * sizes[x[1]]}
 
 
+def test_phrases_of_many_items(spark):
+    """Items that share phrases, some of them covered by nothing else, against naive tiling."""
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(400)]
+    phrases = [rng.choices(words, k=n) for n in (6, 6, 9)]
+    items = [(i, rng.choice(phrases) + rng.choices(words, k=rng.randint(0, 9)) + rng.choice(phrases)) for i in range(40)]
+    docs = [(n, rng.choices(words, k=5) + phrases[n % 3] + rng.choices(words, k=3) + rng.choice([rng.choice(items)[1], phrases[n % 2]])) for n in range(30)]
+    sizes = {i: len(t) for i, t in items}
+    want = {(d, i, _naive_tiles(doc, item, 5)) for d, doc in docs for i, item in items}
+    got = decontaminate.leaked_items(spark.createDataFrame([(d, " ".join(t)) for d, t in docs], FIELDS),
+                                     spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id, r.matched_words) for r in got.collect()} == {x for x in want if x[2] >= 5 and x[2] >= 0.6 * sizes[x[1]]}
+
+
+def test_one_common_phrase_brings_no_candidates():
+    rest = [" ".join(f"w{i}x{j}" for j in range(14)) for i in range(50)]
+    index = decontaminate._item_index([f"which of the following is true {r}" for r in rest], 5, 0.6)
+    assert len(index["seeds"]) == 50 * 16 and len(index["telling"]) == 50 * 14
+
+
 def test_blocks_case_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 40)
     passage = "alpha beta gamma, delta epsilon zeta eta theta."
