@@ -10,7 +10,7 @@ file_id and line_no.
 """
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # One CSV field: a quoted field with doubled quotes inside, or plain text
@@ -103,23 +103,27 @@ def split_files(files: DataFrame, mode: str = "declared",
         F.col("_line").alias("line"), tokenise(F.col("_line")).alias("fields"))
 
 
-def good_lines(lines: DataFrame) -> Column:
-    return F.col("fields").isNotNull() & (F.size("fields") == F.size("header"))
+def good_lines(fields: Column) -> Column:
+    return F.coalesce(fields.isNotNull() & (F.size(fields) == F.size("header")), F.lit(False))
 
 
-def columns_from(lines: DataFrame, columns=BRONZE_COLUMNS, extra: list[str] = ()) -> DataFrame:
+def columns_from(lines: DataFrame, columns=BRONZE_COLUMNS, extra: list[str] = (), keep: list = ()) -> DataFrame:
     """Pick each named column from the fields by its header position; absent -> null."""
     out = [F.col("file_id"), F.col("line_no")]
     for name, dtype in list(columns) + [(e, "string") for e in extra]:
         pos = F.array_position(F.col("header"), F.lit(name))
         value = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
         out.append(value.try_cast(dtype).alias(name) if dtype != "string" else value.alias(name))
-    return lines.select(*out)
+    return lines.select(*out, *keep)
 
 
 def check_header_names(files: DataFrame, mode: str = "declared", rule=bronze_name) -> None:
-    """Fail when two different header names of one file normalise to the same name."""
-    decoded = decode(files, mode)
+    """Fail when two different header names of one file normalise to the same name.
+
+    Only the first line of each file is decoded.
+    """
+    first = F.substring_index(F.col("content").cast("string"), "\n", 1).cast("binary")
+    decoded = decode(files.withColumn("content", first), mode)
     names = (decoded.select("file_id", F.explode(F.transform(
         tokenise(F.element_at(_lines(F.col("text")), 1)), lambda c: F.struct(
             c.alias("original"), rule(c).alias("normalised")))).alias("h"))
@@ -131,12 +135,34 @@ def check_header_names(files: DataFrame, mode: str = "declared", rule=bronze_nam
                          f"in file {clash[0]['file_id']}")
 
 
-def parse_deliveries(files: DataFrame, mode: str = "declared"):
-    """(good rows, quarantined lines) of the delivered files."""
-    lines = split_files(files, mode)
-    good = columns_from(lines.where(good_lines(lines)))
-    bad = lines.where(~good_lines(lines)).select("file_id", "line_no", "line")
-    return good, bad
+def parse_deliveries(files: DataFrame, mode: str = "declared") -> DataFrame:
+    """Every data line with its typed columns, or with its text in ``line`` and ``quarantined`` set.
+
+    Quarantined are the lines whose field count differs from their header.
+    """
+    lines = split_files(files, mode).withColumn("quarantined", ~good_lines(F.col("fields")))
+    lines = lines.withColumn("fields", F.when(~F.col("quarantined"), F.col("fields")))
+    return columns_from(lines, keep=[F.when(F.col("quarantined"), F.col("line")).alias("line"), "quarantined"])
+
+
+def write_deliveries(files: DataFrame, table: str, quarantine: str) -> None:
+    """Parse the files once and write good and quarantined lines as partitions of ``table``, replacing it whole.
+
+    The quarantined lines also become the table ``quarantine``.  Nothing is
+    replaced when header names collide after normalising.
+    """
+    check_header_names(files)
+    parsed = parse_deliveries(files)
+    parsed.write.mode("overwrite").partitionBy("quarantined").parquet(table)
+    bad = files.sparkSession.read.schema(parsed.schema).parquet(table).where("quarantined")
+    bad.select("file_id", "line_no", "line").write.mode("overwrite").parquet(quarantine)
+
+
+def read_deliveries(spark: SparkSession, table: str) -> DataFrame:
+    """The good lines of a table that :func:`write_deliveries` wrote."""
+    columns = ", ".join(f"{name} {kind}" for name, kind in [("file_id", "bigint"), ("line_no", "bigint"), *BRONZE_COLUMNS])
+    rows = spark.read.schema(f"{columns}, quarantined boolean").parquet(table)
+    return rows.where("not quarantined").drop("quarantined")
 
 
 def header_names(files: DataFrame) -> DataFrame:
@@ -153,7 +179,7 @@ def header_names(files: DataFrame) -> DataFrame:
 def scan_utf8(files: DataFrame) -> DataFrame:
     """Every file read as UTF-8 (invalid bytes -> U+FFFD), header names normalised."""
     lines = split_files(files, "utf8")
-    return columns_from(lines.where(good_lines(lines)))
+    return columns_from(lines.where(good_lines(F.col("fields"))))
 
 
 def scan_latin1(files: DataFrame) -> DataFrame:
@@ -161,5 +187,5 @@ def scan_latin1(files: DataFrame) -> DataFrame:
     first header name, so that file's first column lands in ``bom_row_id``."""
     lines = split_files(files, "latin1")
     bom_name = LATIN1_BOM + "row_id"
-    return columns_from(lines.where(good_lines(lines)), extra=[bom_name]) \
+    return columns_from(lines.where(good_lines(F.col("fields"))), extra=[bom_name]) \
         .withColumnRenamed(bom_name, "bom_row_id")

@@ -14,15 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmenta.session import work_path
 from segmenta.sources import delivered_csv
-from segmenta.sources.tables import table_scan
 
 
 def _write_batch(bronze: str, quarantine: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        delivered_csv.check_header_names(batch)
-        good, bad = delivered_csv.parse_deliveries(batch)
-        good.write.mode("overwrite").parquet(f"{bronze}/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        delivered_csv.write_deliveries(batch, f"{bronze}/batch={batch_id}", f"{quarantine}/batch={batch_id}")
     return run
 
 
@@ -40,7 +36,7 @@ def start_bronze_stream(spark: SparkSession, source: str, bronze: str, quarantin
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
-    return table_scan(spark, bronze).drop("batch")
+    return delivered_csv.read_deliveries(spark, bronze).drop("batch")
 
 
 def stream_deliveries_to_bronze(spark: SparkSession, folder: str) -> DataFrame:

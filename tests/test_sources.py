@@ -73,6 +73,17 @@ def test_bronze_parsing_matches_csv_module(spark, scratch):
     assert bronze.where(F.col("file_id") == 1).select("promo_code").distinct().collect()[0][0] is None
 
 
+def test_delivery_check_counts_by_hand(spark):
+    from segmenta.operators.quality import delivery_check
+    repaired = LINES[0].replace("1/5/2019", "soon").replace("1,O-1", "9,O-9", 1)
+    specs = [(3, "UTF-8", utf8_file(LINES)), (2, "ISO-8859-1", utf8_file(LINES[1:2])), (5, "UTF-8", utf8_file(LINES)),
+             (4, "UTF-8", utf8_file([repaired, repaired, LINES[0].replace(",C-1,", ",,")])), (6, "UTF-8", b""), (7, "UTF-8", utf8_file([])), (8, "UTF-8", b"")]
+    got = sorted(tuple(r) for r in delivery_check(files_frame(spark, specs)).collect())
+    # file, first with its bytes, lines, bad, no customer, bad dates, bad amounts, seen before
+    assert got == [(2, 2, 1, 0, 0, 0, 1, 0), (3, 3, 4, 2, 0, 0, 1, 1), (4, 4, 3, 0, 1, 2, 0, 1), (5, 3, 4, 2, 0, 0, 1, 2),
+                   (6, 6, 0, 0, 0, 0, 0, 0), (7, 7, 0, 0, 0, 0, 0, 0), (8, 6, 0, 0, 0, 0, 0, 0)]
+
+
 def test_header_collision_fails(spark):
     files = files_frame(spark, [(1, "UTF-8", b"Row ID,Row-ID\n1,2\n")])
     with pytest.raises(ValueError):
@@ -143,3 +154,29 @@ def test_silver_stream_matches_batch_and_restart(spark, scratch, data_dir):
     got = sorted(tuple(r) for r in read_silver(spark, table).collect())
     want = sorted(tuple(r) for r in rfm(sales).collect())
     assert got == want
+
+
+def test_silver_stream_rewrites_only_touched_buckets(spark, scratch):
+    """Made-up customers: a small batch leaves other buckets' files alone, and a replayed batch changes nothing."""
+    import glob
+    import shutil
+
+    columns = "customer_id string, order_id string, order_date string, sales string"
+    table, ckpt = f"{scratch}/silver", f"{scratch}/ckpt"
+
+    def deliver(rows):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{scratch}/rows")
+        start_silver_stream(spark, f"{scratch}/rows", table, ckpt, buckets=8).awaitTermination()
+        return set(glob.glob(f"{table}/rows/*/*/*.parquet"))
+
+    first = deliver([(f"c{i}", "o", "2024-12-31", "1.5") for i in range(200)])
+    second = deliver([("c7", "o2", "2025-01-01", "2")])
+    assert len(first) == 8 and len(second - first) == 1 and first <= second
+    third = deliver([("c7", None, None, "n/a"), ("c7", "o3", "2024-01-01", "1")])
+    assert len(third) == 9  # the slot that was not current is written again
+    want = sorted([(f"c{i}", 1, 1, 1.5) for i in range(200) if i != 7] + [("c7", 0, 3, 4.5)])
+    assert sorted(tuple(r) for r in read_silver(spark, table).collect()) == want
+    stopped = shutil.copytree(ckpt, f"{scratch}/stopped", ignore=lambda folder, names: [  # just before the batch was noted
+        n for n in names if folder.endswith("commits") and n in ("2", ".2.crc")])
+    start_silver_stream(spark, f"{scratch}/rows", table, stopped, buckets=8).awaitTermination()
+    assert sorted(tuple(r) for r in read_silver(spark, table).collect()) == want
