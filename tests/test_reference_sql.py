@@ -4,6 +4,7 @@ import math
 import duckdb
 import pytest
 
+from segmenta.plans import quality_jobs as Q
 from segmenta.plans import sales_jobs as J
 
 PAIRS = [
@@ -28,8 +29,10 @@ PAIRS = [
     (J.products_bought_together, J.BOUGHT_TOGETHER_SQL),
     (J.clean_sales_table, J.CLEAN_SALES_SQL),
     (J.customer_rfm_scores, J.RFM_SCORES_SQL),
+    (Q.lines_with_suspect_amounts, Q.SUSPECT_AMOUNTS_SQL),
+    (Q.monthly_reports, Q.SALES_AS_REPORTED_SQL),
 ]
-ODD_PAIRS = PAIRS[:8] + PAIRS[-4:]
+ODD_PAIRS = PAIRS[:8] + PAIRS[-6:]
 
 
 def _norm(v):
