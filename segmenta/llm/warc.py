@@ -14,6 +14,7 @@ import urllib.parse
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,14 +117,21 @@ def parse(content: bytes) -> tuple[dict[str, str], bytes, bytes]:
     return fields, http, payload
 
 
+def store_of(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a folder, and the folder's path there.  Spark calls S3 s3a or s3n."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as archives below ``folder``; returns one row per archive.
 
     Of equal payloads the largest page_id is stored as response, all others as
     revisits of it; null counts as empty.  The same pages always give the same
     archives, each moved into place when complete, so a task that runs again
-    replaces its own files.  ``folder`` must be storage that all executors share.
+    replaces its own files.  ``folder`` must be storage that all executors share
+    and ``pyarrow.fs`` can reach; any other fails before work begins.
     """
+    store_of(folder)
     digest = F.sha1(F.coalesce("html", F.lit("")).cast("binary"))
     own = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), digest.alias("digest"))
     repeated = staged(pages.select("page_id", digest.alias("digest")).groupBy("digest").agg(
@@ -137,10 +145,9 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import uuid
 
-        from pyarrow import fs
         from pyspark import TaskContext
 
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = store_of(folder)
         store.create_dir(root)
         part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
 

@@ -46,3 +46,10 @@ def test_bad_header_lines():
     for held in (b"WARC/1.1\r\nno colon\r\n\r\n\r\n\r\n", b"WARC/1.1\r\nWARC-Type: response\r\n\r\n\r\n\r\n"):
         with pytest.raises(ValueError):
             warc.parse(held)
+
+
+def test_folders_of_object_stores(spark):
+    store, root = warc.store_of("s3a://archives/pages?region=eu-west-1")
+    assert (store.type_name, root) == ("s3", "archives/pages")
+    with pytest.raises(ValueError):
+        warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), "unknown://archives/pages", "2024-01-01T00:00:00Z")
