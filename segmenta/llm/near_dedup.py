@@ -38,6 +38,7 @@ BANDS, ROWS = 48, 5
 SAMPLES = BANDS * ROWS
 SKETCH_LONGS = 16
 PARITY_LONGS = 32
+BLOCK_MEMBERS = 2048  # of a bucket that one task compares with as many others
 _random = np.random.default_rng(5)
 _FACTORS = (_random.integers(1, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 _SHIFTS = _random.integers(1, 1 << 32, SAMPLES, dtype=np.uint32)[:, None]
@@ -179,14 +180,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     placed = (met.where("members > 2").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
               .withColumn("component", F.coalesce("component", "rep")))
-    mixed = staged(placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low < high").select("bucket"), "near-mixed")
-    open_members = staged(placed.join(mixed, "bucket", "left_semi").select("bucket", "rep", "component")
+    mixed = staged(placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("blocks"))
+                   .where("low < high").select("bucket", "blocks"), "near-mixed")
+    open_members = staged(placed.join(mixed, "bucket").select("bucket", "blocks", "rep", "component")
                           .join(reps.select("rep", "sketch"), "rep"), "near-open")
-    one = open_members.select("bucket", F.col("rep").alias("a"), F.col("component").alias("ca"), F.col("sketch").alias("x"))
-    two = open_members.select("bucket", F.col("rep").alias("b"), F.col("component").alias("cb"), F.col("sketch").alias("y"))
-    second = staged(one.join(two, (one.bucket == two.bucket) & (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb"))
-                             & _may_link("x", "y", percent))
+    # Texts on one template share buckets without being near-equal.  A large bucket is compared block by
+    # block: each member meets every block of the other side once, so no task holds a whole bucket.
+    own, others = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    one = open_members.select("bucket", own.alias("row"), others.alias("column"),
+                              F.col("rep").alias("a"), F.col("component").alias("ca"), F.col("sketch").alias("x"))
+    two = open_members.select("bucket", others.alias("row"), own.alias("column"),
+                              F.col("rep").alias("b"), F.col("component").alias("cb"), F.col("sketch").alias("y"))
+    second = staged(one.join(two, ["bucket", "row", "column"]).where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb"))
+                                                                     & _may_link("x", "y", percent))
                     .select("a", "b").distinct().join(first, ["a", "b"], "left_anti"), "near-more-pairs")
     if not second.isEmpty():
         groups = smallest_reachable(links.unionByName(_links(second, docs, width, percent)))

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from segmenta.llm import near_dedup
 from segmenta.llm.components import smallest_reachable
 from segmenta.llm.near_dedup import near_duplicate_groups
 
@@ -27,8 +28,9 @@ def brute_force(rows, width, percent):
     return {i: (len(s), find(i), find(i) == i) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("width", [4, 5])
-def test_groups_equal_all_pairs(spark, width):
+@pytest.mark.parametrize("width,block", [(4, near_dedup.BLOCK_MEMBERS), (5, 3)])
+def test_groups_equal_all_pairs(spark, monkeypatch, width, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", block)
     rng = random.Random(3)
     vocabulary = [f"w{i}" for i in range(400)]
     rows = [(0, None), (1, ""), (2, " \n "), (3, "one"), (4, "One"), (5, "one two"), (6, "É é"), (7, "é é"), (8, "x " * 9000)]
@@ -41,6 +43,9 @@ def test_groups_equal_all_pairs(spark, width):
             rows.append((len(rows), " ".join(base)))
             if rng.random() < 0.3:
                 rows.append((len(rows), "\t".join(base).upper()))
+    template = rng.choices(vocabulary, k=150)
+    for _ in range(50):  # one template, different endings: alike, but mostly below the threshold
+        rows.append((len(rows), " ".join(template + rng.choices(vocabulary, k=rng.randint(15, 40)))))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "'x' as component_id", "1 as rep")
     got = near_duplicate_groups(docs.repartition(5), width, 80).collect()
     assert len(got) == len(rows)
