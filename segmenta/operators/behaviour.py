@@ -54,3 +54,28 @@ def bought_together(df: DataFrame) -> DataFrame:
             .select("product_a", "product_b", "orders", (F.col("orders") / F.col("n_a")).alias("confidence_a_b"),
                     (F.col("orders") / F.col("n_b")).alias("confidence_b_a"),
                     (F.col("orders") * F.lit(float(orders)) / (F.col("n_a") * F.col("n_b"))).alias("lift")))
+
+
+def product_recommendations(df: DataFrame, most: int = 10) -> DataFrame:
+    """Up to ``most`` products for each customer that it has not bought, best first.
+
+    A product's score is the share of buyers who also bought it, averaged over
+    the products that the customer holds and rounded to 9 decimals; equal scores
+    rank by product_id.  Rows without a customer or a product are left out, and
+    a customer holds a product once, so work per customer is bounded by the
+    catalogue, however many rows it has.  Shares are summed as decimals, so
+    scores do not depend on partitioning.
+    """
+    held = staged_table(df.where("customer_id is not null and product_id is not null")
+                        .select("customer_id", "product_id").distinct(), "customer-products")
+    buyers = held.groupBy(F.col("product_id").alias("owned")).agg(F.count(F.lit(1)).alias("buyers"))
+    owned = held.withColumnRenamed("product_id", "owned")
+    shares = staged_table(owned.join(held, "customer_id").where(F.col("owned") != F.col("product_id"))
+                          .groupBy("owned", "product_id").agg(F.count(F.lit(1)).alias("both")).join(buyers, "owned")
+                          .select("owned", "product_id", (F.col("both") / F.col("buyers")).cast("decimal(20,18)").alias("share")), "product-shares")
+    holdings = held.groupBy("customer_id").agg(F.count(F.lit(1)).alias("holdings"))
+    scored = (owned.join(shares, "owned").groupBy("customer_id", "product_id").agg(F.sum("share").cast("double").alias("total"))
+              .join(held, ["customer_id", "product_id"], "left_anti").join(holdings, "customer_id")
+              .select("customer_id", "product_id", F.round(F.col("total") / F.col("holdings"), 9).alias("score")).where("score > 0"))
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")

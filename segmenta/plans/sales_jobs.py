@@ -402,6 +402,22 @@ BOUGHT_TOGETHER_SQL = (
     "FROM j JOIN p pa ON product_a = pa.product_id JOIN p pb ON product_b = pb.product_id")
 
 
+def recommended_products(spark: SparkSession, folder: str) -> DataFrame:
+    return behaviour.product_recommendations(sales_rows(spark, folder))
+
+
+PRODUCT_RECOMMENDATIONS_SQL = (
+    "WITH h AS (SELECT DISTINCT customer_id, product_id FROM order_rows WHERE customer_id IS NOT NULL AND product_id IS NOT NULL), "
+    "n AS (SELECT product_id, count(*) AS buyers FROM h GROUP BY 1), "
+    "s AS (SELECT a.product_id AS owned, b.product_id, count(*) / any_value(buyers) AS share FROM h a JOIN h b USING (customer_id) "
+    "JOIN n ON n.product_id = a.product_id WHERE a.product_id <> b.product_id GROUP BY 1, 2), "
+    "c AS (SELECT customer_id, count(*) AS holdings FROM h GROUP BY 1), "
+    "r AS (SELECT h.customer_id, s.product_id, round(sum(share) / any_value(holdings), 9) AS score FROM h JOIN s ON h.product_id = owned "
+    "JOIN c ON c.customer_id = h.customer_id GROUP BY 1, 2), "
+    "k AS (SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER) AS rank, "
+    "product_id, score FROM r ANTI JOIN h USING (customer_id, product_id) WHERE score > 0) SELECT * FROM k WHERE rank <= 10")
+
+
 def clean_sales_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sales lines in their latest version as a table, replacing it whole, and read it back."""
     table = work_path(spark, "clean-sales") + "/sales_lines"

@@ -31,8 +31,9 @@ PAIRS = [
     (J.customer_rfm_scores, J.RFM_SCORES_SQL),
     (Q.lines_with_suspect_amounts, Q.SUSPECT_AMOUNTS_SQL),
     (Q.monthly_reports, Q.SALES_AS_REPORTED_SQL),
+    (J.recommended_products, J.PRODUCT_RECOMMENDATIONS_SQL),
 ]
-ODD_PAIRS = PAIRS[:8] + PAIRS[-6:]
+ODD_PAIRS = PAIRS[:8] + PAIRS[-7:]
 
 
 def _norm(v):
