@@ -1,12 +1,16 @@
 """What customers do over time and within an order: cohort retention and products bought together."""
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmenta.functions.values import money_total, parse_timestamp, sales_amount
 from segmenta.session import staged_table
 
+SCORE_BLOCK = 8192, 512  # customers and products whose scores one task holds at once
+
 
 def cohort_retention(df: DataFrame) -> DataFrame:
     """Customers of each first-order month that buy in every later month, and what they spend.
@@ -56,6 +60,28 @@ def bought_together(df: DataFrame) -> DataFrame:
                     (F.col("orders") * F.lit(float(orders)) / (F.col("n_a") * F.col("n_b"))).alias("lift")))
 
 
+def _best_of_block(most: int):
+    def run(held: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
+        customer, customers = pd.factorize(held["customer_id"])
+        target, targets = pd.factorize(shares["product_id"], sort=True)  # ties rank by product_id
+        holders = pd.Series(customer).groupby(held["owned"].to_numpy()).indices
+        totals = np.zeros((len(customers), len(targets)))
+        values = shares["share"].to_numpy()
+        for product, rows in sorted(pd.Series(target).groupby(shares["owned"].to_numpy()).indices.items()):
+            if product in holders:
+                totals[np.ix_(customer[holders[product]], target[rows])] += values[rows]
+        own = pd.Index(targets).get_indexer(held["owned"])
+        totals[customer[own >= 0], own[own >= 0]] = 0
+        totals /= np.bincount(customer, minlength=len(customers))[:, None]
+        scores = np.floor(totals * 1e9 + 0.50001) / 1e9  # half up, whatever the last bits of a sum
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :most]
+        who = np.repeat(np.arange(len(customers)), best.shape[1])
+        found = pd.DataFrame({"customer_id": np.asarray(customers, object)[who], "product_id": np.asarray(targets, object)[best.ravel()],
+                              "score": scores[who, best.ravel()]})
+        return found[found["score"] > 0]
+    return run
+
+
 def product_recommendations(df: DataFrame, most: int = 10) -> DataFrame:
     """Up to ``most`` products for each customer that it has not bought, best first.
 
@@ -63,19 +89,23 @@ def product_recommendations(df: DataFrame, most: int = 10) -> DataFrame:
     the products that the customer holds and rounded to 9 decimals; equal scores
     rank by product_id.  Rows without a customer or a product are left out, and
     a customer holds a product once, so work per customer is bounded by the
-    catalogue, however many rows it has.  Shares are summed as decimals, so
-    scores do not depend on partitioning.
+    catalogue, however many rows it has.  Scores are summed in blocks of some
+    customers and products, and only each block's best leave it.
     """
     held = staged_table(df.where("customer_id is not null and product_id is not null")
                         .select("customer_id", "product_id").distinct(), "customer-products")
+    sizes = held.agg(F.count_distinct("customer_id"), F.count_distinct("product_id")).first()
+    rows, columns = (max(1, -(-n // most_of)) for n, most_of in zip(sizes, SCORE_BLOCK))
     buyers = held.groupBy(F.col("product_id").alias("owned")).agg(F.count(F.lit(1)).alias("buyers"))
     owned = held.withColumnRenamed("product_id", "owned")
     shares = staged_table(owned.join(held, "customer_id").where(F.col("owned") != F.col("product_id"))
                           .groupBy("owned", "product_id").agg(F.count(F.lit(1)).alias("both")).join(buyers, "owned")
-                          .select("owned", "product_id", (F.col("both") / F.col("buyers")).cast("decimal(20,18)").alias("share")), "product-shares")
-    holdings = held.groupBy("customer_id").agg(F.count(F.lit(1)).alias("holdings"))
-    scored = (owned.join(shares, "owned").groupBy("customer_id", "product_id").agg(F.sum("share").cast("double").alias("total"))
-              .join(held, ["customer_id", "product_id"], "left_anti").join(holdings, "customer_id")
-              .select("customer_id", "product_id", F.round(F.col("total") / F.col("holdings"), 9).alias("score")).where("score > 0"))
+                          .select("owned", "product_id", (F.col("both") / F.col("buyers")).alias("share")), "product-shares")
+    block = lambda c, n: F.pmod(F.xxhash64(c), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = owned.select("customer_id", "owned", block("customer_id", rows).alias("row"), every(columns).alias("column"))
+    right = shares.select("owned", "product_id", "share", every(rows).alias("row"), block("product_id", columns).alias("column"))
+    best = (left.groupBy("row", "column").cogroup(right.groupBy("row", "column"))
+            .applyInPandas(_best_of_block(most), "customer_id string, product_id string, score double"))
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")
+    return best.withColumn("rank", rank).where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")

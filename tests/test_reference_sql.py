@@ -69,3 +69,9 @@ def test_rfm_plan_has_one_shuffle_and_no_python(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_recommendations_from_many_blocks(spark, data_dir, monkeypatch):
+    from segmenta.operators import behaviour
+    monkeypatch.setattr(behaviour, "SCORE_BLOCK", (60, 500))
+    compare(spark, f"{data_dir}/sf0.001", J.recommended_products, J.PRODUCT_RECOMMENDATIONS_SQL)
