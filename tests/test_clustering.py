@@ -88,6 +88,21 @@ def test_weighted_silhouette_equals_repeated_rows(spark):
         brute_silhouette(rep[COLS].to_numpy(), rep["cluster"].to_numpy()))
 
 
+def test_silhouette_passes_on_few_packed_sums(spark):
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(size=(5000, 3)), np.full((1500, 3), 900.0)])  # many equal points, far away
+    pdf = pd.DataFrame(x, columns=COLS).assign(customer_id=np.arange(len(x)), one=np.arange(len(x)) % 3, two=(x[:, 0] > 0) * 7)
+    points = silhouette._prepare(spark.createDataFrame(pdf), "customer_id", COLS, ["one", "two"], None)
+    clusters = silhouette.Clusters(points, 2)
+    left, right, _ = silhouette.paired_sides(points, points.select(*[F.col(c).alias(c) for c in points.columns]), "_id", 3, 2, 1)
+    sums = (left.groupBy("_pair").cogroup(right.groupBy("_pair"))
+            .applyInPandas(silhouette._sums_fn(COLS, clusters, 2), "block bigint, part int, own binary, sums binary"))
+    assert sums.count() == 6
+    res = silhouette.silhouettes(spark.createDataFrame(pdf), "customer_id", COLS, ["one", "two"], block_size=2500)
+    for name in ("one", "two"):
+        assert res[name]["silhouette"] == pytest.approx(brute_silhouette(x, pdf[name].to_numpy()), abs=1e-9)
+
+
 def test_silhouette_rejects_one_cluster(spark):
     pdf = blobs(per=5)
     pdf["cluster"] = 0
