@@ -191,8 +191,11 @@ def test_affinity_is_the_same_in_one_task_and_in_several(spark):
     alone, _ = affinity.affinity_labels(df, "customer_id", COLS, {3: (0.5, -20.0)})
     shared, report = affinity.affinity_labels(df, "customer_id", COLS, {3: (0.5, -20.0)}, most_cells=48 * 48 // 2)
     assert report[3]["converged"] and sorted(alone.collect()) == sorted(shared.collect())
-    with pytest.raises(ValueError, match="tasks at once"):
-        affinity.affinity_labels(df, "customer_id", COLS, {3: (0.5, -20.0)}, most_cells=100)
+    many = spark.createDataFrame(blobs(per=100))  # more messages than all tasks hold
+    alone, _ = affinity.affinity_labels(many, "customer_id", COLS, {3: (0.5, -150.0)})
+    merged, report = affinity.affinity_labels(many, "customer_id", COLS, {3: (0.5, -150.0)}, most_cells=30_000)
+    assert report[3]["converged"] and report[3]["clusters"] == 4
+    assert sorted(alone.collect()) == sorted(merged.select(alone.columns).collect())
 
 
 def test_affinity_of_few_or_equal_points(spark):
