@@ -255,3 +255,11 @@ def test_boxes_give_the_same_tree_as_one_task(spark):
         assert list(merges.node_id) == list(range(len(x), 2 * len(x) - 1)) and merges["size"].max() == len(x)
         heights.append(merges.height.to_numpy())
     assert np.allclose(heights[0], heights[1]) and np.allclose(heights[0], sorted(r[3] for r in ward.nn_chain(pdf.k.to_numpy(), np.ones(len(x)), x, 1000)))
+
+
+def test_boxes_hold_about_as_many_clusters_where_space_is_filled_unevenly():
+    points = np.exp(2 * np.random.default_rng(5).standard_normal((8192, 3)))
+    everywhere = np.full(3, np.inf)
+    walls = ward._walls(points, 64, -everywhere, everywhere, [], even=True)
+    held = np.bincount(ward._box_of(points, walls))
+    assert len(held) == 64 and held.max() < 4 * len(points) / 64
