@@ -6,6 +6,7 @@ import pytest
 
 from segmenta.functions.values import money_total
 from segmenta.operators.profile import zscore_population
+from segmenta.streaming import daily_sales
 from segmenta.streaming.daily_sales import DAILY_SALES_SQL, read_daily_sales, start_daily_sales
 
 
@@ -49,6 +50,18 @@ def test_corrections_move_and_replace_amounts(spark, scratch, data_dir):
     assert deliver((2, None, "7", 3, None)) == [(day, 1, 5.0)]
 
 
+def test_state_lies_on_disk_in_parts_of_bounded_size(spark, scratch, data_dir, monkeypatch):
+    path = f"{data_dir}/sf0.001/order_rows.parque[t]"
+    lines, names = spark.read.parquet(path).count(), ("spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore.providerClass")
+    before = [spark.conf.get(name, None) for name in names]
+    monkeypatch.setattr(daily_sales, "PART_LINES", lines // 6)
+    query = start_daily_sales(spark, path, f"{scratch}/days", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numShufflePartitions"] >= 6 and any("rocksdb" in name for name in state["customMetrics"])
+    assert [spark.conf.get(name, None) for name in names] == before
+
+
 def test_money_of_any_size_counts(spark):
     many = spark.range(200_000).selectExpr("9.9e25D as x")
     assert many.agg(money_total("x")).first()[0] == pytest.approx(200_000 * 9.9e25)
