@@ -180,3 +180,11 @@ def test_silver_stream_rewrites_only_touched_buckets(spark, scratch):
         n for n in names if folder.endswith("commits") and n in ("2", ".2.crc")])
     start_silver_stream(spark, f"{scratch}/rows", table, stopped, buckets=8).awaitTermination()
     assert sorted(tuple(r) for r in read_silver(spark, table).collect()) == want
+
+
+def test_exports_are_cut_into_files_that_one_task_can_read(spark, scratch):
+    rows = spark.range(1000).coalesce(1)
+    path = csv_export(rows, f"{scratch}/out", file_rows=300)
+    back = csv_read(spark, path, rows.schema)
+    assert len(back.inputFiles()) == 4
+    assert sorted(r.id for r in back.collect()) == list(range(1000))
