@@ -198,6 +198,13 @@ def test_affinity_is_the_same_in_one_task_and_in_several(spark):
     assert sorted(alone.collect()) == sorted(merged.select(alone.columns).collect())
 
 
+def test_affinity_counts_the_tasks_that_can_run(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 64)  # more than the session has cores
+    many = spark.createDataFrame(blobs(per=100))
+    labels, report = affinity.affinity_labels(many, "customer_id", COLS, {3: (0.5, -150.0)}, most_cells=30_000)
+    assert report[3]["converged"] and report[3]["clusters"] == 4 and labels.count() == 400
+
+
 def test_affinity_of_few_or_equal_points(spark):
     same = spark.createDataFrame([(f"c{i}", 1.0) for i in range(6)], "customer_id string, x double")
     for n, clusters in ((0, 0), (1, 1), (2, 1), (6, 1)):
