@@ -103,6 +103,17 @@ def test_silhouette_passes_on_few_packed_sums(spark):
         assert res[name]["silhouette"] == pytest.approx(brute_silhouette(x, pdf[name].to_numpy()), abs=1e-9)
 
 
+def test_silhouette_copies_points_for_the_tasks_that_can_run(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 64)  # more than the session has cores
+    monkeypatch.setattr(silhouette, "_PACKED", 8)
+    dealt, sides = [], silhouette.paired_sides
+    monkeypatch.setattr(silhouette, "paired_sides", lambda *given: dealt.append(given[3]) or sides(*given))
+    pdf = blobs().assign(cluster=np.repeat([0, 1, 2, 3], 40))
+    res = silhouette.silhouettes(spark.createDataFrame(pdf), "customer_id", COLS, ["cluster"])
+    assert dealt == [8]
+    assert res["cluster"]["silhouette"] == pytest.approx(brute_silhouette(pdf[COLS].to_numpy(), pdf.cluster.to_numpy()))
+
+
 def test_silhouette_rejects_one_cluster(spark):
     pdf = blobs(per=5)
     pdf["cluster"] = 0
