@@ -176,3 +176,10 @@ def test_approximate_jobs_label_every_customer(spark, folder, points):
     for job in (J.ward_microcluster, J.affinity_hierarchical):
         rows = job(spark, folder).toPandas()
         assert set(rows.customer_id) == set(points.index) and len(rows) == len(points) and rows.cluster.notna().all()
+
+
+def test_scaling_does_not_read_the_sales_rows_again(spark, folder, monkeypatch):
+    given, scale = [], J.scale_rfm
+    monkeypatch.setattr(J, "scale_rfm", lambda table: given.append(table) or scale(table))
+    assert J.customer_points(spark, folder).count() > 0
+    assert given[0].inputFiles() == []
