@@ -114,6 +114,22 @@ def test_silhouette_copies_points_for_the_tasks_that_can_run(spark, monkeypatch)
     assert res["cluster"]["silhouette"] == pytest.approx(brute_silhouette(pdf[COLS].to_numpy(), pdf.cluster.to_numpy()))
 
 
+def test_best_labelling_is_found_without_all_distances(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    pdf = blobs(per=300).assign(w=rng.integers(1, 4, 1200), four=np.repeat([0, 1, 2, 3], 300), two=np.repeat([0, 0, 1, 1], 300))
+    pdf["five"] = np.where(pdf.index == 7, 4, pdf.four)  # a point alone in its cluster
+    points, names = spark.createDataFrame(pdf), ["two", "five", "four"]
+    prepared = silhouette._prepare(points, "customer_id", COLS, names, "w")
+    rep = pdf.loc[pdf.index.repeat(pdf.w)]
+    for name, (low, high) in zip(names, silhouette._bounds(prepared, COLS, len(pdf), 3, 200)):
+        true = silhouette.silhouettes(points, "customer_id", COLS, [name], "w")[name]["silhouette"]
+        assert true == pytest.approx(brute_silhouette(rep[COLS].to_numpy(), rep[name].to_numpy()))
+        assert low <= true <= high < low + 0.1
+    assert silhouette.best_labelling(points, "customer_id", COLS, ["five", "four"], "w", exact_points=0) == "four"
+    monkeypatch.setattr(silhouette, "silhouettes", None)  # the bounds suffice for these two
+    assert silhouette.best_labelling(points, "customer_id", COLS, ["two", "four"], "w", exact_points=0) == "four"
+
+
 def test_silhouette_rejects_one_cluster(spark):
     pdf = blobs(per=5)
     pdf["cluster"] = 0
