@@ -130,6 +130,14 @@ def test_best_labelling_is_found_without_all_distances(spark, monkeypatch):
     assert silhouette.best_labelling(points, "customer_id", COLS, ["two", "four"], "w", exact_points=0) == "four"
 
 
+def test_bounds_stay_close_beside_far_outliers(spark):
+    x = np.vstack([np.random.default_rng(9).normal(size=(3000, 3)), [[500.0, 0, 0], [0, 900.0, 0]]])
+    pdf = pd.DataFrame(x, columns=COLS).assign(customer_id=np.arange(len(x)), two=(x[:, 0] > 0) * 1)
+    prepared = silhouette._prepare(spark.createDataFrame(pdf), "customer_id", COLS, ["two"], None)
+    [(low, high)] = silhouette._bounds(prepared, COLS, len(x), 1, 400)
+    assert low <= brute_silhouette(x, pdf.two.to_numpy()) <= high < low + 0.05
+
+
 def test_silhouette_rejects_one_cluster(spark):
     pdf = blobs(per=5)
     pdf["cluster"] = 0
