@@ -272,6 +272,18 @@ def test_nearest_clusters_match_all_pairs(spark):
     assert np.allclose(d2[got.cid, got.nn], d2.min(1))
 
 
+def test_clusters_held_apart_by_walls_are_not_searched_again(monkeypatch):
+    x = np.vstack([np.column_stack([np.arange(200) * 10.0, np.full(200, 0.1)]), np.column_stack([np.arange(20) * 100.0, np.full(20, 50.0)])])
+    x = np.vstack([x, x[200:] + 0.01])  # 20 close pairs far from all walls
+    held = pd.DataFrame(x, columns=["x", "y"]).assign(cid=np.arange(240), rep=np.arange(240), size=1.0)
+    asked, search = [], ward._nearest_of
+    monkeypatch.setattr(ward, "_nearest_of", lambda *given: asked.append(len(given[0])) or search(*given))
+    merging = ward._Merging(1, 1.0, 2048)
+    left = merging.settled(held, ["x", "y"], np.array([-1e3, 0.0]), np.array([1e4, 100.0]))
+    assert len(left) == 220 and sum(map(len, merging.merges)) == 20
+    assert sum(asked) < 300
+
+
 def test_ward_merges_many_equal_points(spark):
     df = spark.range(600).selectExpr("id AS k", "double(id % 2) AS x", "double(0) AS y")
     tree = ward.ward_tree(df, "k", ["x", "y"], local_limit=10, block_size=64).toPandas()

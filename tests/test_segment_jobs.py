@@ -181,5 +181,5 @@ def test_approximate_jobs_label_every_customer(spark, folder, points):
 def test_scaling_does_not_read_the_sales_rows_again(spark, folder, monkeypatch):
     given, scale = [], J.scale_rfm
     monkeypatch.setattr(J, "scale_rfm", lambda table: given.append(table) or scale(table))
-    assert J.customer_points(spark, folder).count() > 0
+    assert J.customer_points(spark, f"{folder}/").count() > 0  # another name of the folder: not the points that other tests share
     assert given[0].inputFiles() == []
