daily_sales_stream: send each sales line to its state as one text

Symptom: daily_sales_stream shuffled 498 MB for 0.08 GB of sales rows.
Evidence: The exchange before the state carried an array of all 23 columns for each line, with eight bytes of offsets per column, and row id and load time a second time. The state needs all columns to order versions that were loaded at the same time.
Fix: The columns travel as one JSON text, and row id and load time are read from it. What the state holds is unchanged, so running streams go on from their checkpoints.
Effect: at 1 GB of input CPU 3371 -> 2407 s, shuffle 4.68 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 14902 -> 12767 s, shuffle 28.15 -> 18.12 GB, spill 27.75 -> 15.44 GB, read 4.59 -> 4.59 GB, longest task 54 -> 48 s, peak JVM execution memory of a task 973 -> 1007 MB; with hot keys, at 1 GB of input CPU 2909 -> 2138 s, shuffle 4.73 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -48,13 +48,17 @@ def _rank(fields: list[str | None], numeric: list[bool]) -> list[tuple]:
             for f, n, x in zip(fields, numeric, numbers)]
 
 
-def _changes(numeric: list[bool]):
+def _changes(names: list[str], numeric: list[bool]):
+    row_id, loaded_at = names.index("row_id"), names.index("loaded_at")
+
     def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held = json.loads(state.get[0]) if state.exists else {}
         before = {}
         for frame in frames:
-            for line, at, fields, day, sales in frame[["row_id", "at", "fields", "day", "amount"]].itertuples(index=False):
-                new, old = [at, list(fields), day, None if pd.isna(sales) else sales], held.get(str(line))
+            for text, day, sales in frame[["fields", "day", "amount"]].itertuples(index=False):
+                fields = json.loads(text)
+                line, at = fields[row_id], fields[loaded_at]
+                new, old = [at, fields, day, None if pd.isna(sales) else sales], held.get(str(line))
                 if old and (at, _rank(new[1], numeric) if at == old[0] else []) <= (old[0], _rank(old[1], numeric) if at == old[0] else []):
                     continue
                 before.setdefault(str(line), old)
@@ -105,13 +109,13 @@ def start_daily_sales(spark: SparkSession, source: str, table: str, checkpoint:
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # All columns are needed to order equally late versions; one text takes less room in the shuffle than an array of them.
     rows = reader.parquet(source).select(
-        F.floor(F.col("row_id") / NEIGHBOURS).alias("near"), "row_id", F.col("loaded_at").cast("string").alias("at"),
-        F.array(*[F.col(c).cast("string") for c in schema.names]).alias("fields"),
+        F.floor(F.col("row_id") / NEIGHBOURS).alias("near"), F.to_json(F.array(*[F.col(c).cast("string") for c in schema.names])).alias("fields"),
         F.to_date(parse_timestamp("order_date")).cast("string").alias("day"), sales_amount("sales").alias("amount"))
     numeric = [isinstance(f.dataType, NumericType) for f in schema]
 
-    changes = rows.groupBy("near").applyInPandasWithState(_changes(numeric), _CHANGES, "held string", "update", "NoTimeout")
+    changes = rows.groupBy("near").applyInPandasWithState(_changes(schema.names, numeric), _CHANGES, "held string", "update", "NoTimeout")
     writer = (changes.writeStream.outputMode("update").foreachBatch(_add(table))
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(stored.count() / PART_LINES))

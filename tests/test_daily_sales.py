@@ -62,6 +62,31 @@ def test_state_lies_on_disk_in_parts_of_bounded_size(spark, scratch, data_dir, m
     assert [spark.conf.get(name, None) for name in names] == before
 
 
+def test_lines_reach_their_state_in_three_quarters_of_the_room_of_their_text(spark, scratch, data_dir):
+    path = f"{data_dir}/sf0.001/order_rows.parque[t]"
+    rows = spark.read.parquet(path)
+    text = rows.selectExpr(f"sum(length(concat({', '.join(f'coalesce(string({c}), {chr(39) * 2})' for c in rows.columns)})))").first()[0]
+    query = start_daily_sales(spark, path, f"{scratch}/days", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    node = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().apply(0)
+    assert 0 < node.metrics().apply("shuffleBytesWritten").value() < 0.75 * text
+
+
+def test_versions_hold_any_text_and_missing_values(spark, scratch, data_dir):
+    template = spark.read.parquet(f"{data_dir}/sf0.001/order_rows.parquet")
+    day, at = dt.date(2024, 5, 1), dt.datetime(2024, 6, 1)
+    texts = [None, "", 'a "quoted", \\ name\n', "\uffff", "\U0001f600"]  # made up for the test, in ascending order
+    for n, i in enumerate([1, 0, 4, 2, 3]):
+        rows = [tuple({"row_id": line, "order_date": "5/1/2024", "sales": str(i), "loaded_at": at, "source_file": "f", "city": texts[i]}.get(c) for c in template.columns)
+                for line in (7, 7, 8 + n)]
+        spark.createDataFrame(rows, template.schema).coalesce(1).write.mode("append").parquet(f"{scratch}/rows")
+        start_daily_sales(spark, f"{scratch}/rows", f"{scratch}/days", f"{scratch}/checkpoint").awaitTermination()
+        seen = [1, 0, 4, 2, 3][:n + 1]
+        assert stored(spark, f"{scratch}/days") == [(day, n + 2, float(max(seen) + sum(seen)))]
+
+
 def test_money_of_any_size_counts(spark):
     many = spark.range(200_000).selectExpr("9.9e25D as x")
     assert many.agg(money_total("x")).first()[0] == pytest.approx(200_000 * 9.9e25)
