ward_merges_above: read each round's clusters fewer times

Symptom: ward_merges_above read 7.9 million rows to build the tree of 181,613 sales rows, in 131 query executions with 306 stages.
Evidence: Each round read its clusters for a sample, for the least size, twice to deal them out, again to copy its merges to another table, and once more to count what was left, with the merges already made in the same files. With under 16,384 clusters left, which one task holds, some more rounds followed although nothing outside could be nearer.
Fix: A round writes merges and remaining clusters apart, and the next one reads only the latter: once for count and least size, once for a sample, once to deal them out by box number. A task that holds all clusters merges them to the end. Leaves are no longer copied nor joined to get numbers that they have, and the merges are counted in one pass over the tree.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2962 -> 2372 s, shuffle 3.69 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 4.51 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 14138 -> 12258 s, shuffle 23.18 -> 22.39 GB, spill 0.00 -> 0.00 GB, read 38.98 -> 26.88 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 3218 -> 2566 s, shuffle 3.69 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 4.51 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -8,7 +8,10 @@ changing the tree (Murtagh, 1983).  A round is:
 1. space is cut into boxes, each dealt to one task with its clusters;
 2. a task merges mutual nearest neighbours for as long as the box's walls are
    farther away than they are from each other, so that no cluster outside can be nearer;
-3. merges and remaining clusters are written to the checkpoint folder (lineage cut).
+3. merges and remaining clusters are written to the checkpoint folder (lineage cut),
+   apart from each other, so that the next round reads only what is left.
+
+A box without walls, which holds all clusters that are left, is merged to the end.
 
 Most merges lie well inside a box, so a few rounds are enough.  Should walls
 keep more than nine tenths of the clusters apart, as in many dimensions, a round of
@@ -25,6 +28,7 @@ path sum in log(depth) self-joins), never a walk on the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -237,7 +241,8 @@ class _Merging:
             else:
                 left = np.arange(len(held)) % 2 == 0  # equal points: nothing can be nearer, so any two may merge
             held = pd.concat([self.within(held[left], cols, low, below), self.within(held[~left], cols, above, high)], ignore_index=True)
-        return held if len(held) > JOINED * self.box_size else self.settled(held, cols, low, high)
+        most = TASK_CLUSTERS if np.isinf([low, high]).all() else JOINED * self.box_size  # without walls the tree ends here
+        return held if len(held) > most else self.settled(held, cols, low, high)
 
     def settled(self, held: pd.DataFrame, cols: list[str], low: np.ndarray, high: np.ndarray) -> pd.DataFrame:
         """Merge mutual nearest neighbours until a wall is nearer than any of them.
@@ -273,29 +278,36 @@ class _Merging:
         return pd.DataFrame(x[alive], columns=cols).assign(cid=cid[alive], rep=rep[alive], size=size[alive])
 
 
-def merged_in_boxes(active: DataFrame, cols: list[str], m: int, round_no: int, box_size: int) -> DataFrame:
-    """One round: the merges made, and with a null ``left_tmp`` the clusters that are left."""
+def _extent(active: DataFrame) -> tuple[int, float]:
+    """How many clusters there are, and the least size of any."""
+    return tuple(active.agg(F.count(F.lit(1)), F.min("size")).first())
+
+
+def merged_in_boxes(active: DataFrame, cols: list[str], m: int, least: float, round_no: int, box_size: int) -> DataFrame:
+    """One round over ``m`` clusters of size ``least`` or more: the merges made, and with a null ``left_tmp`` the clusters that are left."""
+    wanted = min(math.ceil(m / TASK_CLUSTERS), SAMPLE // BOX_SAMPLE)
     share = F.pmod(F.xxhash64("cid", F.lit(round_no)), F.lit(1 << 30)) < F.lit(int(min(1.0, SAMPLE / m) * (1 << 30)))
-    sample = np.array([tuple(r) for r in active.where(share).select(*cols).collect()]).reshape(-1, len(cols))
+    sampled = active.where(share).select(*cols).collect() if wanted > 1 else []
+    sample = np.array([tuple(r) for r in sampled]).reshape(-1, len(cols))
     boxes: list[tuple[np.ndarray, np.ndarray]] = []
     everywhere = np.full(len(cols), np.inf)
-    walls = _walls(sample, min(math.ceil(m / TASK_CLUSTERS), SAMPLE // BOX_SAMPLE), -everywhere, everywhere, boxes, even=True)
-    least = active.agg(F.min("size")).first()[0]
+    walls = _walls(sample, wanted, -everywhere, everywhere, boxes, even=True)
 
     def place(*values: pd.Series) -> pd.Series:
         return pd.Series(_box_of(np.column_stack([v.to_numpy() for v in values]), walls))
 
-    def run(key: tuple, held: pd.DataFrame) -> pd.DataFrame:
-        merging = _Merging(round_no, least, box_size)
-        held = held.sort_values("cid").assign(rep=lambda rows: rows["cid"] % BAND)
-        left = merging.within(held, cols, *boxes[key[0]])
-        rows = pd.concat([left.rename(columns={"cid": "tmp_id"}), *merging.merges], ignore_index=True).assign(round=round_no)
-        return rows.reindex(columns=[f.name for f in schema]).astype({c: "Int64" for c in ("left_tmp", "right_tmp", "seq")})
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for box, held in pd.concat([*parts] or [pd.DataFrame({"box": []})]).groupby("box"):
+            merging = _Merging(round_no, least, box_size)
+            held = held.sort_values("cid").assign(rep=lambda rows: rows["cid"] % BAND)
+            left = merging.within(held, cols, *boxes[box])
+            rows = pd.concat([left.rename(columns={"cid": "tmp_id"}), *merging.merges], ignore_index=True).assign(round=round_no)
+            yield rows.reindex(columns=[f.name for f in schema]).astype({c: "Int64" for c in ("left_tmp", "right_tmp", "seq")})
 
     schema = StructType(_MERGES.fields + [StructField(c, DoubleType()) for c in cols])
     # Boxes are dealt to as many tasks: they are small in bytes but not in work, so they must not be put together.
-    dealt = active.withColumn("box", F.pandas_udf(place, "bigint")(*cols)).repartitionByRange(len(boxes), "box")
-    return _staged(dealt.groupBy("box").applyInPandas(run, schema))
+    dealt = active.withColumn("box", F.pandas_udf(place, "int")(*cols)).repartitionById(len(boxes), "box")
+    return dealt.mapInPandas(run, schema)
 
 
 def nn_chain(ids: np.ndarray, sizes: np.ndarray, points: np.ndarray, first_id: int):
@@ -388,39 +400,39 @@ def ward_tree(points: DataFrame, key: str, cols: list[str], weight: str | None =
     leaves = with_dense_index(
         points.select(key, *[F.col(c).cast("double").alias(c) for c in cols], w.alias("size")),
         [key], "node_id")
-    leaves = _staged(leaves)
-    n = leaves.count()
     active = leaves.select(F.col("node_id").alias("cid"), "size", *cols)
-    m, round_no = n, 0
+    (n, least), round_no = _extent(active), 0
+    m = n
     while m > max(local_limit, 1):
         before, round_no = m, round_no + 1
-        boxed = merged_in_boxes(active, cols, m, round_no, block_size)
-        boxed.where("left_tmp is not null").drop(*cols).write.parquet(f"{folder}/merges/round={round_no}")
-        active = boxed.where("left_tmp is null").select(F.col("tmp_id").alias("cid"), "size", *cols)
-        m = active.count()
+        boxed = merged_in_boxes(active, cols, m, least, round_no, block_size)
+        boxed.withColumn("merged", F.col("left_tmp").isNotNull()).write.partitionBy("merged").parquet(f"{folder}/round={round_no}")
+        left = spark.read.schema(boxed.schema).parquet(f"{folder}/round={round_no}/merged=false")
+        active = left.select(F.col("tmp_id").alias("cid"), "size", *cols)
+        m, least = _extent(active)
         if m > max(local_limit, 0.9 * before):
             round_no += 1
             merges, active = _merged_everywhere(active, cols, round_no, block_size)
-            merges.write.parquet(f"{folder}/merges/round={round_no}")
-            m = active.count()
+            merges.write.parquet(f"{folder}/round={round_no}/merged=true")
+            m, least = _extent(active)
     round_no += 1
     final = (active.groupBy(F.lit(0).alias("_g"))
              .applyInPandas(_finish_fn(cols, round_no * BAND, round_no), _MERGES))
-    final.write.mode("overwrite").parquet(f"{folder}/merges/round={round_no}")
-    all_merges = spark.read.schema(_MERGES).parquet(f"{folder}/merges/round=*")
+    final.write.mode("overwrite").parquet(f"{folder}/round={round_no}/merged=true")
+    all_merges = spark.read.schema(_MERGES).parquet(f"{folder}/round=*/merged=true")
     return _number_tree(leaves, all_merges, key, n)
 
 
 def _number_tree(leaves: DataFrame, merges: DataFrame, key: str, n: int) -> DataFrame:
     ordered = with_dense_index(merges, ["height", "round", "seq", "tmp_id"], "_i")
     ids = ordered.select("tmp_id", (F.col("_i") + F.lit(n)).alias("node_id"))
-    mapping = ids.unionByName(leaves.select(F.col("node_id").alias("tmp_id"), "node_id"))
-    lm = mapping.select(F.col("tmp_id").alias("left_tmp"), F.col("node_id").alias("_l"))
-    rm = mapping.select(F.col("tmp_id").alias("right_tmp"), F.col("node_id").alias("_r"))
-    numbered = (ordered.join(lm, "left_tmp").join(rm, "right_tmp")
+    lm = ids.select(F.col("tmp_id").alias("left_tmp"), F.col("node_id").alias("_l"))
+    rm = ids.select(F.col("tmp_id").alias("right_tmp"), F.col("node_id").alias("_r"))
+    one, other = F.coalesce("_l", "left_tmp"), F.coalesce("_r", "right_tmp")  # leaves keep their ids
+    numbered = (ordered.join(lm, "left_tmp", "left").join(rm, "right_tmp", "left")
                 .select((F.col("_i") + F.lit(n)).alias("node_id"),
                         F.lit(None).cast(leaves.schema[key].dataType).alias(key),
-                        F.least("_l", "_r").alias("left_id"), F.greatest("_l", "_r").alias("right_id"),
+                        F.least(one, other).alias("left_id"), F.greatest(one, other).alias("right_id"),
                         "height", F.col("size").cast("bigint").alias("size")))
     leaf_rows = leaves.select("node_id", key, F.lit(None).cast("bigint").alias("left_id"),
                               F.lit(None).cast("bigint").alias("right_id"),
@@ -532,8 +544,8 @@ def relative_k(tree: DataFrame, ratio: float = 0.7) -> DataFrame:
 
 
 def merges_above(tree: DataFrame, height: float = 100.0) -> DataFrame:
-    merges = tree.where(F.col("left_id").isNotNull())
-    n_leaves = tree.where(F.col("left_id").isNull()).agg(F.sum("size")).first()[0] or 0
-    return merges.agg(F.count_if(F.col("height") >= F.lit(height)).cast("bigint").alias("merges"),
-                      F.max("height").alias("max_height")) \
-        .select("merges", "max_height", F.lit(int(n_leaves)).cast("bigint").alias("points"))
+    """How many merges lie at ``height`` or above, the greatest height, and the points of the tree."""
+    leaf = F.col("left_id").isNull()
+    return tree.agg(F.count_if(~leaf & (F.col("height") >= F.lit(height))).cast("bigint").alias("merges"),
+                    F.max(F.when(~leaf, F.col("height"))).alias("max_height"),
+                    F.coalesce(F.sum(F.when(leaf, F.col("size"))), F.lit(0)).cast("bigint").alias("points"))

@@ -311,6 +311,28 @@ def test_boxes_give_the_same_tree_as_one_task(spark):
     assert np.allclose(heights[0], heights[1]) and np.allclose(heights[0], sorted(r[3] for r in ward.nn_chain(pdf.k.to_numpy(), np.ones(len(x)), x, 1000)))
 
 
+def test_what_fits_in_one_task_is_merged_there_to_the_end(spark, monkeypatch):
+    x = np.random.default_rng(4).normal(size=(700, 3))
+    df = spark.createDataFrame(pd.DataFrame(x, columns=COLS).assign(k=np.arange(len(x))))
+    rounds, one_round = [], ward.merged_in_boxes
+    monkeypatch.setattr(ward, "merged_in_boxes", lambda active, cols, m, *more: rounds.append(m) or one_round(active, cols, m, *more))
+    wanted = sorted(r[3] for r in ward.nn_chain(np.arange(len(x)), np.ones(len(x)), x, 1000))
+    for most, alone in ((1000, 1), (200, None)):  # in one task, and in several with walls between them
+        rounds.clear()
+        monkeypatch.setattr(ward, "TASK_CLUSTERS", most)
+        tree = ward.ward_tree(df, "k", COLS, local_limit=5, block_size=16)
+        assert np.allclose(sorted(r.height for r in tree.where("left_id is not null").collect()), wanted)
+        assert len(rounds) == alone or not alone and len(rounds) > 1 and rounds[-1] <= most
+
+
+def test_merge_counts_leave_out_leaves(spark):
+    rows = [(0, None, None, 0.0, 2), (1, None, None, 0.0, 3), (2, None, None, 0.0, 1), (3, 0, 1, 0.0, 5), (4, 2, 3, 7.0, 6)]
+    schema = "node_id long, left_id long, right_id long, height double, size long"
+    assert ward.merges_above(spark.createDataFrame(rows, schema), 0.0).first() == (2, 7.0, 6)
+    assert ward.merges_above(spark.createDataFrame(rows[:1], schema), 0.0).first() == (0, None, 2)
+    assert ward.merges_above(spark.createDataFrame([], schema)).first() == (0, None, 0)
+
+
 def test_boxes_hold_about_as_many_clusters_where_space_is_filled_unevenly():
     points = np.exp(2 * np.random.default_rng(5).standard_normal((8192, 3)))
     everywhere = np.full(3, np.inf)
