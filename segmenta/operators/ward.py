numeric_row_ward: find the parts of the top merges in one pass

Symptom: After the tree was built, numeric_row_ward read 90,802 rows to list 11 merges of a tree of 18,160 sales rows.
Evidence: The plan scanned the tree three times: for the highest merges, for the sizes of their left parts and again for those of their right parts.
Fix: Left and right parts are looked up in one join. The plan scans the tree twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3027 -> 2908 s, shuffle 3.95 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 4.89 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 13401 -> 10100 s, shuffle 24.82 -> 22.28 GB, spill 0.00 -> 0.00 GB, read 42.61 -> 29.23 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 3264 -> 2813 s, shuffle 3.95 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 4.89 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -526,12 +526,12 @@ def flat_clusters(tree: DataFrame, key: str, k: int, name: str = "cluster") -> D
 
 def top_merges(tree: DataFrame, p: int = 12) -> DataFrame:
     """The p - 1 merges with the greatest node ids and their child sizes."""
-    merges = tree.where(F.col("left_id").isNotNull()).orderBy(F.desc("node_id")).limit(p - 1)
-    sizes = tree.select("node_id", "size")
-    ls = sizes.select(F.col("node_id").alias("left_id"), F.col("size").alias("left_size"))
-    rs = sizes.select(F.col("node_id").alias("right_id"), F.col("size").alias("right_size"))
-    return (merges.join(ls, "left_id").join(rs, "right_id")
-            .select("node_id", "left_id", "right_id", "height", "size", "left_size", "right_size"))
+    columns = ["node_id", "left_id", "right_id", "height", "size"]
+    merges = tree.where(F.col("left_id").isNotNull()).orderBy(F.desc("node_id")).limit(p - 1).select(*columns)
+    sizes = tree.select(F.col("node_id").alias("part"), F.col("size").alias("part_size"))
+    parts = merges.withColumn("part", F.explode(F.array("left_id", "right_id"))).join(sizes, "part")
+    return parts.groupBy(*columns).agg(*[F.max(F.when(F.col("part") == F.col(f"{side}_id"), F.col("part_size"))).alias(f"{side}_size")
+                                         for side in ("left", "right")])
 
 
 def relative_k(tree: DataFrame, ratio: float = 0.7) -> DataFrame:

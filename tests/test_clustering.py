@@ -333,6 +333,17 @@ def test_merge_counts_leave_out_leaves(spark):
     assert ward.merges_above(spark.createDataFrame([], schema)).first() == (0, None, 0)
 
 
+def test_top_merges_look_up_their_parts_once(spark, scratch):
+    rows = [(0, None, None, 0.0, 2), (1, None, None, 0.0, 3), (2, None, None, 0.0, 1), (3, 0, 1, 1.0, 5), (4, 2, 3, 7.0, 6)]
+    spark.createDataFrame(rows, "node_id long, left_id long, right_id long, height double, size long").write.parquet(f"{scratch}/tree")
+    tree = spark.read.parquet(f"{scratch}/tree")
+    top = ward.top_merges(tree)
+    assert sorted(top.collect()) == [(3, 0, 1, 1.0, 5, 2, 3), (4, 2, 3, 7.0, 6, 1, 5)]
+    assert top._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2  # once for the merges, once for all their parts
+    assert ward.top_merges(tree, 2).collect() == [(4, 2, 3, 7.0, 6, 1, 5)]
+    assert ward.top_merges(tree.where("left_id is null")).collect() == []
+
+
 def test_boxes_hold_about_as_many_clusters_where_space_is_filled_unevenly():
     points = np.exp(2 * np.random.default_rng(5).standard_normal((8192, 3)))
     everywhere = np.full(3, np.inf)
